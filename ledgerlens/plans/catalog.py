@@ -58,3 +58,69 @@ register("non_active_account_holders", customers.non_active_account_holders,
          customers_sql.NON_ACTIVE_ACCOUNT_HOLDERS_SQL)
 register("customers_without_active_account", customers.customers_without_active_account,
          customers_sql.CUSTOMERS_WITHOUT_ACTIVE_ACCOUNT_SQL)
+
+from ledgerlens.operators import transactions  # noqa: E402
+from ledgerlens.operators import transactions_sql  # noqa: E402
+
+register("channel_mix", transactions.channel_mix, transactions_sql.CHANNEL_MIX_SQL, dated=True)
+register("payments_by_channel", transactions.payments_by_channel,
+         transactions_sql.PAYMENTS_BY_CHANNEL_SQL)
+register("monthly_txn_counts", transactions.monthly_txn_counts,
+         transactions_sql.MONTHLY_TXN_COUNTS_SQL)
+register("avg_txn_by_type", transactions.avg_txn_by_type, transactions_sql.AVG_TXN_BY_TYPE_SQL)
+register("channel_counts", transactions.channel_counts, transactions_sql.CHANNEL_COUNTS_SQL,
+         dated=True)
+register("weekend_txns", transactions.weekend_txns, transactions_sql.WEEKEND_TXNS_SQL)
+register("account_net_inflow", transactions.account_net_inflow,
+         transactions_sql.ACCOUNT_NET_INFLOW_SQL, dated=True)
+register("null_id_transactions", transactions.null_id_transactions,
+         transactions_sql.NULL_ID_TRANSACTIONS_SQL)
+register("branch_txns_last_month", transactions.branch_txns_last_month,
+         transactions_sql.BRANCH_TXNS_LAST_MONTH_SQL, dated=True)
+register("age_of_last_txn", transactions.age_of_last_txn, transactions_sql.AGE_OF_LAST_TXN_SQL,
+         dated=True)
+register("branch_cash_flow", transactions.branch_cash_flow, transactions_sql.BRANCH_CASH_FLOW_SQL,
+         dated=True)
+register("accounts_without_txns", transactions.accounts_without_txns,
+         transactions_sql.ACCOUNTS_WITHOUT_TXNS_SQL)
+register("days_since_last_txn", transactions.days_since_last_txn,
+         transactions_sql.DAYS_SINCE_LAST_TXN_SQL, dated=True)
+register("branch_channel_cash_flow", transactions.branch_channel_cash_flow,
+         transactions_sql.BRANCH_CHANNEL_CASH_FLOW_SQL, dated=True)
+
+from ledgerlens.operators import loans, loans_sql, cards, cards_sql  # noqa: E402
+
+register("loans_by_type", loans.loans_by_type, loans_sql.LOANS_BY_TYPE_SQL)
+register("avg_rate_by_type", loans.avg_rate_by_type, loans_sql.AVG_RATE_BY_TYPE_SQL)
+register("loans_by_quarter", loans.loans_by_quarter, loans_sql.LOANS_BY_QUARTER_SQL)
+register("loan_simple_interest", loans.loan_simple_interest, loans_sql.LOAN_SIMPLE_INTEREST_SQL)
+register("customer_loan_interest", loans.customer_loan_interest, loans_sql.CUSTOMER_LOAN_INTEREST_SQL)
+register("account_holders_without_loans", loans.account_holders_without_loans,
+         loans_sql.ACCOUNT_HOLDERS_WITHOUT_LOANS_SQL)
+register("top_principal_by_loan_id", loans.top_principal_by_loan_id,
+         loans_sql.TOP_PRINCIPAL_BY_LOAN_ID_SQL)
+register("defaulted_avg_rate", loans.defaulted_avg_rate, loans_sql.DEFAULTED_AVG_RATE_SQL)
+register("closed_loans", loans.closed_loans, loans_sql.CLOSED_LOANS_SQL)
+register("loan_monthly_instalment", loans.loan_monthly_instalment,
+         loans_sql.LOAN_MONTHLY_INSTALMENT_SQL)
+register("customer_monthly_instalments", loans.customer_monthly_instalments,
+         loans_sql.CUSTOMER_MONTHLY_INSTALMENTS_SQL)
+register("customers_without_loans", loans.customers_without_loans,
+         loans_sql.CUSTOMERS_WITHOUT_LOANS_SQL)
+register("top_borrowers", loans.top_borrowers, loans_sql.TOP_BORROWERS_SQL)
+register("default_rate", loans.default_rate, loans_sql.DEFAULT_RATE_SQL)
+register("cards_by_network_status", cards.cards_by_network_status,
+         cards_sql.CARDS_BY_NETWORK_STATUS_SQL)
+register("avg_limit_by_network", cards.avg_limit_by_network, cards_sql.AVG_LIMIT_BY_NETWORK_SQL)
+register("category_purchases_last_month", cards.category_purchases_last_month,
+         cards_sql.CATEGORY_PURCHASES_LAST_MONTH_SQL, dated=True)
+register("top_card_spenders", cards.top_card_spenders, cards_sql.TOP_CARD_SPENDERS_SQL)
+register("top_card_spenders_window", cards.top_card_spenders_window,
+         cards_sql.TOP_CARD_SPENDERS_WINDOW_SQL, dated=True)
+register("card_cash_advances", cards.card_cash_advances, cards_sql.CARD_CASH_ADVANCES_SQL, dated=True)
+register("top_merchants", cards.top_merchants, cards_sql.TOP_MERCHANTS_SQL, dated=True)
+register("null_count_cardholders", cards.null_count_cardholders, cards_sql.NULL_COUNT_CARDHOLDERS_SQL)
+register("top_card_purchasers", cards.top_card_purchasers, cards_sql.TOP_CARD_PURCHASERS_SQL)
+register("top_card_purchasers_ytd", cards.top_card_purchasers_ytd,
+         cards_sql.TOP_CARD_PURCHASERS_YTD_SQL, dated=True)
+register("idle_cardholders", cards.idle_cardholders, cards_sql.IDLE_CARDHOLDERS_SQL)
