@@ -124,3 +124,29 @@ register("top_card_purchasers", cards.top_card_purchasers, cards_sql.TOP_CARD_PU
 register("top_card_purchasers_ytd", cards.top_card_purchasers_ytd,
          cards_sql.TOP_CARD_PURCHASERS_YTD_SQL, dated=True)
 register("idle_cardholders", cards.idle_cardholders, cards_sql.IDLE_CARDHOLDERS_SQL)
+
+from ledgerlens.operators import holdings, holdings_sql, periods, periods_sql  # noqa: E402
+from ledgerlens.operators import balances, balances_sql  # noqa: E402
+
+register("cards_per_customer", holdings.cards_per_customer, holdings_sql.CARDS_PER_CUSTOMER_SQL)
+register("lifetime_card_spend", holdings.lifetime_card_spend, holdings_sql.LIFETIME_CARD_SPEND_SQL)
+register("loan_and_card_holders", holdings.loan_and_card_holders,
+         holdings_sql.LOAN_AND_CARD_HOLDERS_SQL)
+register("salary_accounts_by_branch", holdings.salary_accounts_by_branch,
+         holdings_sql.SALARY_ACCOUNTS_BY_BRANCH_SQL)
+register("loan_and_card_counts", holdings.loan_and_card_counts, holdings_sql.LOAN_AND_CARD_COUNTS_SQL)
+register("interest_ytd", periods.interest_ytd, periods_sql.INTEREST_YTD_SQL, dated=True)
+register("accounts_by_year", periods.accounts_by_year, periods_sql.ACCOUNTS_BY_YEAR_SQL)
+register("txn_totals_by_year", periods.txn_totals_by_year, periods_sql.TXN_TOTALS_BY_YEAR_SQL)
+register("customers_opening_ytd", periods.customers_opening_ytd, periods_sql.CUSTOMERS_OPENING_YTD_SQL,
+         dated=True)
+register("accounts_opened_ytd", periods.accounts_opened_ytd, periods_sql.ACCOUNTS_OPENED_YTD_SQL,
+         dated=True)
+register("card_txns_ytd", periods.card_txns_ytd, periods_sql.CARD_TXNS_YTD_SQL, dated=True)
+register("cards_issued_ytd", periods.cards_issued_ytd, periods_sql.CARDS_ISSUED_YTD_SQL, dated=True)
+register("cards_expiring", periods.cards_expiring, periods_sql.CARDS_EXPIRING_SQL, dated=True)
+register("customer_net_balance", balances.customer_net_balance, balances_sql.CUSTOMER_NET_BALANCE_SQL)
+register("account_net_balance", balances.account_net_balance, balances_sql.ACCOUNT_NET_BALANCE_SQL)
+register("richest_customers", balances.richest_customers, balances_sql.RICHEST_CUSTOMERS_SQL)
+register("low_balance_accounts", balances.low_balance_accounts, balances_sql.LOW_BALANCE_ACCOUNTS_SQL)
+register("account_count", balances.account_count, balances_sql.ACCOUNT_COUNT_SQL)
