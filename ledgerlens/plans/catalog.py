@@ -150,3 +150,13 @@ register("account_net_balance", balances.account_net_balance, balances_sql.ACCOU
 register("richest_customers", balances.richest_customers, balances_sql.RICHEST_CUSTOMERS_SQL)
 register("low_balance_accounts", balances.low_balance_accounts, balances_sql.LOW_BALANCE_ACCOUNTS_SQL)
 register("account_count", balances.account_count, balances_sql.ACCOUNT_COUNT_SQL)
+
+from ledgerlens.operators import dashboards, dashboards_sql  # noqa: E402
+
+register("executive_kpis", dashboards.executive_kpis, dashboards_sql.EXECUTIVE_KPIS_SQL, dated=True)
+register("card_usage_cube", dashboards.card_usage_cube, dashboards_sql.CARD_USAGE_CUBE_SQL)
+register("loan_portfolio_risk", dashboards.loan_portfolio_risk, dashboards_sql.LOAN_PORTFOLIO_RISK_SQL)
+register("branch_scorecard", dashboards.branch_scorecard, dashboards_sql.BRANCH_SCORECARD_SQL,
+         dated=True)
+register("geo_rollup", dashboards.geo_rollup, dashboards_sql.GEO_ROLLUP_SQL)
+register("customer_360", dashboards.customer_360, dashboards_sql.CUSTOMER_360_SQL, dated=True)
