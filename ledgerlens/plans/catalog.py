@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerlens.operators import customers
-from ledgerlens.operators import customers_sql
+from ledgerlens.operators import (balances, balances_sql, cards, cards_sql, customers, customers_sql,
+                                  dashboards, dashboards_sql, holdings, holdings_sql, loans, loans_sql,
+                                  periods, periods_sql, transactions, transactions_sql)
 from ledgerlens.sources.bank import Bank
 
 
@@ -59,8 +60,6 @@ register("non_active_account_holders", customers.non_active_account_holders,
 register("customers_without_active_account", customers.customers_without_active_account,
          customers_sql.CUSTOMERS_WITHOUT_ACTIVE_ACCOUNT_SQL)
 
-from ledgerlens.operators import transactions  # noqa: E402
-from ledgerlens.operators import transactions_sql  # noqa: E402
 
 register("channel_mix", transactions.channel_mix, transactions_sql.CHANNEL_MIX_SQL, dated=True)
 register("payments_by_channel", transactions.payments_by_channel,
@@ -88,8 +87,6 @@ register("days_since_last_txn", transactions.days_since_last_txn,
 register("branch_channel_cash_flow", transactions.branch_channel_cash_flow,
          transactions_sql.BRANCH_CHANNEL_CASH_FLOW_SQL, dated=True)
 
-from ledgerlens.operators import loans, loans_sql, cards, cards_sql  # noqa: E402
-
 register("loans_by_type", loans.loans_by_type, loans_sql.LOANS_BY_TYPE_SQL)
 register("avg_rate_by_type", loans.avg_rate_by_type, loans_sql.AVG_RATE_BY_TYPE_SQL)
 register("loans_by_quarter", loans.loans_by_quarter, loans_sql.LOANS_BY_QUARTER_SQL)
@@ -125,8 +122,6 @@ register("top_card_purchasers_ytd", cards.top_card_purchasers_ytd,
          cards_sql.TOP_CARD_PURCHASERS_YTD_SQL, dated=True)
 register("idle_cardholders", cards.idle_cardholders, cards_sql.IDLE_CARDHOLDERS_SQL)
 
-from ledgerlens.operators import holdings, holdings_sql, periods, periods_sql  # noqa: E402
-from ledgerlens.operators import balances, balances_sql  # noqa: E402
 
 register("cards_per_customer", holdings.cards_per_customer, holdings_sql.CARDS_PER_CUSTOMER_SQL)
 register("lifetime_card_spend", holdings.lifetime_card_spend, holdings_sql.LIFETIME_CARD_SPEND_SQL)
@@ -151,8 +146,6 @@ register("richest_customers", balances.richest_customers, balances_sql.RICHEST_C
 register("low_balance_accounts", balances.low_balance_accounts, balances_sql.LOW_BALANCE_ACCOUNTS_SQL)
 register("account_count", balances.account_count, balances_sql.ACCOUNT_COUNT_SQL)
 
-from ledgerlens.operators import dashboards, dashboards_sql  # noqa: E402
-
 register("executive_kpis", dashboards.executive_kpis, dashboards_sql.EXECUTIVE_KPIS_SQL, dated=True)
 register("card_usage_cube", dashboards.card_usage_cube, dashboards_sql.CARD_USAGE_CUBE_SQL)
 register("loan_portfolio_risk", dashboards.loan_portfolio_risk, dashboards_sql.LOAN_PORTFOLIO_RISK_SQL)
