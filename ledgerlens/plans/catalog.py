@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.operators import (balances, balances_sql, cards, cards_sql, customers, customers_sql,
                                   dashboards, dashboards_sql, holdings, holdings_sql, loans, loans_sql,
-                                  periods, periods_sql, transactions, transactions_sql)
+                                  periods, periods_sql, transactions, transactions_sql, trends,
+                                  trends_sql)
 from ledgerlens.sources.bank import Bank
 
 
@@ -35,11 +36,15 @@ def _dated(fn):
     return lambda bank, as_of: fn(bank, as_of)
 
 
+# The bank's published reports and dashboard datasets, run by the nightly job.
 REPORTS: dict[str, Report] = {}
+# Further analytics over the same tables, run on demand.
+ANALYTICS: dict[str, Report] = {}
 
 
-def register(name: str, fn, sql: str | None = None, dated: bool = False) -> None:
-    REPORTS[name] = Report(name, _dated(fn) if dated else _plain(fn), sql, dated)
+def register(name: str, fn, sql: str | None = None, dated: bool = False,
+             into: dict[str, Report] = REPORTS) -> None:
+    into[name] = Report(name, _dated(fn) if dated else _plain(fn), sql, dated)
 
 
 register("customers_by_state", customers.customers_by_state, customers_sql.CUSTOMERS_BY_STATE_SQL)
@@ -153,3 +158,19 @@ register("branch_scorecard", dashboards.branch_scorecard, dashboards_sql.BRANCH_
          dated=True)
 register("geo_rollup", dashboards.geo_rollup, dashboards_sql.GEO_ROLLUP_SQL)
 register("customer_360", dashboards.customer_360, dashboards_sql.CUSTOMER_360_SQL, dated=True)
+
+register("monthly_kpi_trend", trends.monthly_kpi_trend, trends_sql.MONTHLY_KPI_TREND_SQL, into=ANALYTICS)
+register("daily_account_balance_history", trends.daily_account_balance_history,
+         trends_sql.DAILY_ACCOUNT_BALANCE_HISTORY_SQL, into=ANALYTICS)
+register("dormancy_candidates", trends.dormancy_candidates, trends_sql.DORMANCY_CANDIDATES_SQL,
+         dated=True, into=ANALYTICS)
+register("branch_monthly_cash_flow", trends.branch_monthly_cash_flow,
+         trends_sql.BRANCH_MONTHLY_CASH_FLOW_SQL, into=ANALYTICS)
+register("card_usage_by_hour_weekday", trends.card_usage_by_hour_weekday,
+         trends_sql.CARD_USAGE_BY_HOUR_WEEKDAY_SQL, into=ANALYTICS)
+register("loan_instalment_schedule", trends.loan_instalment_schedule,
+         trends_sql.LOAN_INSTALMENT_SCHEDULE_SQL, into=ANALYTICS)
+register("loans_maturing", trends.loans_maturing, trends_sql.LOANS_MATURING_SQL, dated=True,
+         into=ANALYTICS)
+register("resent_transaction_audit", trends.resent_transaction_audit,
+         trends_sql.RESENT_TRANSACTION_AUDIT_SQL, into=ANALYTICS)

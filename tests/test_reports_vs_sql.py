@@ -2,19 +2,20 @@
 
 import pytest
 
-from ledgerlens.plans.catalog import REPORTS
+from ledgerlens.plans.catalog import ANALYTICS, REPORTS
 from ledgerlens.sources.bank import read_bank
 
 from ledgerlens.functions.dates import resolve_as_of
 
 from conftest import duck_for, rows_of_duck, rows_of_spark
 
-WITH_SQL = sorted(name for name, r in REPORTS.items() if r.sql)
+ALL = {**REPORTS, **ANALYTICS}
+WITH_SQL = sorted(name for name, r in ALL.items() if r.sql)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_report_matches_sql_sf001(spark, sf001, name):
-    report = REPORTS[name]
+    report = ALL[name]
     bank = read_bank(spark, sf001)
     as_of = resolve_as_of(spark, None, bank) if report.dated else None
     got = rows_of_spark(report.run(bank, as_of))
@@ -24,7 +25,7 @@ def test_report_matches_sql_sf001(spark, sf001, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
-    report = REPORTS[name]
+    report = ALL[name]
     bank = read_bank(spark, odd_dir)
     as_of = resolve_as_of(spark, None, bank) if report.dated else None
     got = rows_of_spark(report.run(bank, as_of))
