@@ -10,13 +10,17 @@ tables as ``<table>.parquet``.  Jobs that depend on a report date take
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
-from ledgerlens.operators import (balances, cards, customers, dashboards, holdings, loans, periods,
-                                  transactions)
+from ledgerlens.operators import (approx, balances, cards, customers, dashboards, holdings, integrity,
+                                  loans, periods, transactions, trends)
+from ledgerlens.plans import layout, load
+from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import read_bank
 
 AsOf = dt.date | str | None
@@ -458,3 +462,110 @@ def customer_360(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFram
     """One profile row per customer: products, balances, borrowing, card spend and recency."""
     bank = read_bank(spark, path)
     return dashboards.customer_360(bank, resolve_as_of(spark, as_of, bank))
+
+
+# Data loading, quality and storage jobs.  Each writes under the session's
+# shared folder (``spark.checkpoint.dir``) in a location derived from the input
+# folder, so re-running a job replaces its earlier output.
+
+def _out(spark: SparkSession, job: str, path: str) -> str:
+    digest = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    return job_folder(spark, job, digest)
+
+
+def table_scan(spark: SparkSession, path: str, table: str = "accounts") -> DataFrame:
+    """Every row of one bank table, also registered for SQL under its name."""
+    return sources.table_scan(read_bank(spark, path), table)
+
+
+def bank_integrity_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Violations of every declared rule, one row per (table, rule, column)."""
+    return integrity.integrity_checks(read_bank(spark, path))
+
+
+def bank_typed_load(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    """Load the raw tables with their declared schema and defaults; rows read and written."""
+    day = resolve_as_of(spark, as_of, read_bank(spark, path))
+    return load.typed_load(spark, path, _out(spark, "typed_load", path), day)
+
+
+def bank_quarantine_load(spark: SparkSession, path: str) -> DataFrame:
+    """Write accepted tables and return the reject list of the quarantine load."""
+    return load.quarantine_load(spark, read_bank(spark, path), _out(spark, "quarantine", path))
+
+
+def account_statement_layout(spark: SparkSession, path: str, account_id: int | None = None,
+                             start: str | None = None, end: str | None = None) -> DataFrame:
+    """Store postings clustered by month and account, then read a statement from the store.
+
+    Without ``account_id`` the statement covers every account.
+    """
+    store = _out(spark, "statement_layout", path)
+    layout.write_statement_layout(read_bank(spark, path).account_transactions, store)
+    return layout.statement(spark, store, account_id, start, end)
+
+
+# Analytics beyond the published reports.
+
+
+def monthly_kpi_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Per calendar month: new customers, accounts opened, postings and their"""
+    bank = read_bank(spark, path)
+    return trends.monthly_kpi_trend(bank)
+
+
+def daily_account_balance_history(spark: SparkSession, path: str) -> DataFrame:
+    """End-of-day balance per account on each day it has postings."""
+    bank = read_bank(spark, path)
+    return trends.daily_account_balance_history(bank)
+
+
+def dormancy_candidates(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 365) -> DataFrame:
+    """Accounts marked exactly 'active' without a posting since ``as_of - days``."""
+    bank = read_bank(spark, path)
+    return trends.dormancy_candidates(bank, resolve_as_of(spark, as_of, bank), days)
+
+
+def branch_monthly_cash_flow(spark: SparkSession, path: str) -> DataFrame:
+    """Money out and in per branch and calendar month, over all time."""
+    bank = read_bank(spark, path)
+    return trends.branch_monthly_cash_flow(bank)
+
+
+def card_usage_by_hour_weekday(spark: SparkSession, path: str) -> DataFrame:
+    """Card counts and purchase amounts by weekday and hour of day."""
+    bank = read_bank(spark, path)
+    return trends.card_usage_by_hour_weekday(bank)
+
+
+def loan_instalment_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """One row per instalment of every active loan at its flat-rate instalment."""
+    bank = read_bank(spark, path)
+    return trends.loan_instalment_schedule(bank)
+
+
+def loans_maturing(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90) -> DataFrame:
+    """Active loans whose last month of term ends after ``as_of`` and within ``days`` days."""
+    bank = read_bank(spark, path)
+    return trends.loans_maturing(bank, resolve_as_of(spark, as_of, bank), days)
+
+
+def resent_transaction_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Ids the feeds delivered more than once, with the number of copies and"""
+    bank = read_bank(spark, path)
+    return trends.resent_transaction_audit(bank)
+
+
+def balance_quantiles_by_account_type(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate balance quartiles per account type, with the exact count."""
+    return approx.balance_quantiles_by_account_type(read_bank(spark, path))
+
+
+def txn_amount_quantiles_by_type(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and tail quantiles of posting amounts per type."""
+    return approx.txn_amount_quantiles_by_type(read_bank(spark, path))
+
+
+def distinct_cardholders_by_merchant_month(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate number of distinct cards used per merchant and month."""
+    return approx.distinct_cardholders_by_merchant_month(read_bank(spark, path))
