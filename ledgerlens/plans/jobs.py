@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
-from ledgerlens.operators import (approx, balances, cards, customers, dashboards, holdings, integrity,
-                                  loans, periods, transactions, trends)
+from ledgerlens.operators import (approx, balances, cards, customers, dashboards, holdings, identity,
+                                  integrity, loans, periods, risk, transactions, trends)
 from ledgerlens.plans import layout, load
 from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import read_bank
@@ -569,3 +569,14 @@ def txn_amount_quantiles_by_type(spark: SparkSession, path: str) -> DataFrame:
 def distinct_cardholders_by_merchant_month(spark: SparkSession, path: str) -> DataFrame:
     """Approximate number of distinct cards used per merchant and month."""
     return approx.distinct_cardholders_by_merchant_month(read_bank(spark, path))
+
+
+def customer_duplicate_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Customers linked by shared e-mail or phone, with cluster id and size."""
+    return identity.customer_duplicate_clusters(read_bank(spark, path))
+
+
+def loan_default_risk_scores(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    """Probability of default of every active loan, from a model trained on settled loans."""
+    bank = read_bank(spark, path)
+    return risk.loan_default_risk_scores(bank, resolve_as_of(spark, as_of, bank))

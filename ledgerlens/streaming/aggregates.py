@@ -38,7 +38,8 @@ def _bound(col: str) -> Column:
 def account_running_totals(ledger: DataFrame) -> DataFrame:
     """Per account: postings, net amount and latest posting time, kept current."""
     return (ledger.where(F.col("account_id").isNotNull()).groupBy("account_id")
-            .agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("net_amount"),
+            .agg(F.count(F.lit(1)).alias("n_txns"),
+                 F.coalesce(F.sum("amount"), F.lit(Decimal("0.00"))).alias("net_amount"),
                  F.max("txn_timestamp").alias("last_txn_at")))
 
 
@@ -46,7 +47,8 @@ def channel_hourly_counts(ledger: DataFrame, lateness: str = LATENESS) -> DataFr
     """Postings and net amount per hour and channel."""
     return (_event(ledger, lateness)
             .groupBy(F.window("event_time", "1 hour"), "channel")
-            .agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("net_amount"))
+            .agg(F.count(F.lit(1)).alias("n_txns"),
+                 F.coalesce(F.sum("amount"), F.lit(Decimal("0.00"))).alias("net_amount"))
             .select(_bound("window.start").alias("window_start"),
                     _bound("window.end").alias("window_end"), "channel", "n_txns", "net_amount"))
 
