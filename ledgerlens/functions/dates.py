@@ -134,12 +134,11 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None,
     if bank is None:
         return dt.date.today()
     today = dt.date.today()
-    highs = []
-    for df in (bank.account_transactions, bank.card_transactions):
-        day = df.select(F.max(F.col("txn_timestamp").cast("date")).alias("d")).first()["d"]
-        if day is not None:
-            highs.append(min(day, today))
-    return min(highs) if highs else today
+    # Both latest posting dates come back in one job as a single row.
+    highs = (bank.account_transactions.select(F.max("txn_timestamp").cast("date").alias("d"))
+             .unionByName(bank.card_transactions.select(F.max("txn_timestamp").cast("date").alias("d")))
+             .agg(F.min("d").alias("d")).first()["d"])
+    return today if highs is None else min(highs, today)
 
 
 # DuckDB text of the same close-date rule, for checking reports in SQL.

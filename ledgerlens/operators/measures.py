@@ -24,13 +24,17 @@ def account_ledger(bank: Bank, *columns: str, where: Column | None = None) -> Da
     The filter and the projection are applied before de-duplication so that
     the Parquet scan reads only the needed columns and row groups and the
     de-duplication shuffle moves only those columns.  Copies are exact, so a
-    row and its copy pass or fail a filter together.
+    row and its copy pass or fail a filter together, and ``distinct`` over the
+    id and the kept columns removes exactly the copies.  ``distinct`` plans as
+    a hash aggregate with grouping keys only; keeping one row per id with
+    ``dropDuplicates`` would need ``first()`` over string columns, which Spark
+    runs as a sort-based aggregate, sorting the whole ledger twice.
     """
     df = bank.account_transactions
     if where is not None:
         df = df.where(where)
     df = df.select("transaction_id", *[c for c in columns if c != "transaction_id"])
-    return df if bank.ledgers_distinct else df.dropDuplicates(["transaction_id"])
+    return df if bank.ledgers_distinct else df.distinct()
 
 
 def card_ledger(bank: Bank, *columns: str, where: Column | None = None) -> DataFrame:
@@ -39,7 +43,7 @@ def card_ledger(bank: Bank, *columns: str, where: Column | None = None) -> DataF
     if where is not None:
         df = df.where(where)
     df = df.select("card_txn_id", *[c for c in columns if c != "card_txn_id"])
-    return df if bank.ledgers_distinct else df.dropDuplicates(["card_txn_id"])
+    return df if bank.ledgers_distinct else df.distinct()
 
 
 def customer_accounts(bank: Bank, *columns: str) -> DataFrame:

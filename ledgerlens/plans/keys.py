@@ -26,8 +26,12 @@ def assign_surrogate_keys(batch: DataFrame, key: str, order_by: list[str],
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    ordered = batch.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Ties on the order columns may be numbered in any order, so a row number
+    # breaks them; range partitioning can then split even a very large group of
+    # tied rows across tasks.
+    tagged = batch.withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_tie")]
+    ordered = tagged.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     part = F.spark_partition_id()
     sizes = sorted(tuple(r) for r in ordered.groupBy(part.alias("p")).count().collect())
     offsets, running = [], existing_max

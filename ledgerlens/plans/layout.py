@@ -25,7 +25,7 @@ LEDGER_COLUMNS = [f.name for f in SCHEMAS["account_transactions"].fields]
 
 def write_statement_layout(postings: DataFrame, path: str, distinct: bool = False) -> None:
     """Store postings once each, clustered by month, account and time."""
-    rows = postings if distinct else postings.dropDuplicates(["transaction_id"])
+    rows = postings if distinct else postings.distinct()
     (rows.withColumn("month", month_of("txn_timestamp"))
      .repartitionByRange("month", "account_id", "txn_timestamp")
      .sortWithinPartitions("month", "account_id", "txn_timestamp")

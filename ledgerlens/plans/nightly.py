@@ -35,7 +35,7 @@ def snapshot_bank(spark: SparkSession, bank: Bank, folder: str) -> Bank:
     """Write a consistent copy of the tables (ledgers de-duplicated) and open it."""
     for table, df in bank.tables().items():
         if table in RESENT_FEEDS and not bank.ledgers_distinct:
-            df = df.dropDuplicates([RESENT_FEEDS[table]])
+            df = df.distinct()
         df.write.mode("overwrite").parquet(table_path(folder, table))
     return read_bank(spark, folder, ledgers_distinct=True)
 

@@ -73,19 +73,19 @@ class Bank:
     def distinct_account_transactions(self) -> DataFrame:
         """Account postings with re-sent copies removed.
 
-        Copies are exact, so keeping one row per ``transaction_id`` is enough.
-        Spark plans this as a hash aggregate on the id; ids are spread evenly,
-        so the shuffle has no hot key even when one account is very busy.
+        Copies are exact rows, so ``distinct`` removes exactly them; Spark plans
+        it as a hash aggregate whose shuffle spreads rows by all their values,
+        so a very busy account creates no hot key.
         """
         if self.ledgers_distinct:
             return self.account_transactions
-        return self.account_transactions.dropDuplicates(["transaction_id"])
+        return self.account_transactions.distinct()
 
     def distinct_card_transactions(self) -> DataFrame:
         """Card transactions with re-sent copies removed (see above)."""
         if self.ledgers_distinct:
             return self.card_transactions
-        return self.card_transactions.dropDuplicates(["card_txn_id"])
+        return self.card_transactions.distinct()
 
 
 def read_bank(spark: SparkSession, folder: str, fmt: str = "parquet",
