@@ -18,7 +18,7 @@ from ledgerlens.functions.dates import date_lit, month_of, since, trailing_start
 from ledgerlens.functions.money import percent, rounded_ratio
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.measures import (account_ledger, account_money_totals, card_ledger, inflow,
-                                           outflow, product_counts_by_account)
+                                           outflow)
 from ledgerlens.sources.bank import Bank
 
 
@@ -155,15 +155,13 @@ def geo_rollup(bank: Bank) -> DataFrame:
 
 def customer_360(bank: Bank, as_of: dt.date) -> DataFrame:
     """One profile row per customer: products, balances, borrowing, card spend and recency."""
-    money = account_money_totals(bank)
-    products = product_counts_by_account(bank).select("account_id", "n_cards", "n_loans")
-    lending = (bank.loans.where(F.col("account_id").isNotNull()).groupBy("account_id")
-               .agg(F.sum("principal").alias("lp")))
-    last = (bank.account_transactions.where(F.col("account_id").isNotNull()).groupBy("account_id")
-            .agg(F.max("txn_timestamp").cast("date").alias("last_date")))
+    money = account_money_totals(bank, last_posting=True)
+    cards = bank.cards.groupBy("account_id").agg(F.count("card_id").alias("n_cards"))
+    lending = (bank.loans.groupBy("account_id")
+               .agg(F.count("loan_id").alias("n_loans"), F.sum("principal").alias("lp")))
     per_customer = (money.where(F.col("customer_id").isNotNull())
-                    .join(products, "account_id").join(lending, "account_id", "left")
-                    .join(last, "account_id", "left")
+                    .join(cards, "account_id", "left").join(lending, "account_id", "left")
+                    .fillna(0, subset=["n_cards", "n_loans"])
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("accounts"), F.sum("n_cards").alias("cards"),
                          F.sum("n_loans").alias("loans"), F.sum("balance").alias("b"),

@@ -96,13 +96,18 @@ def product_counts_by_customer(bank: Bank) -> DataFrame:
                       for c in ("accounts", "cards", "loans")]))
 
 
-def account_money_totals(bank: Bank) -> DataFrame:
+def account_money_totals(bank: Bank, last_posting: bool = False) -> DataFrame:
     """Per account: all-time sums of its postings and of its cards' transactions.
 
-    Both sums ignore null amounts and are 0 when there is nothing to add.
+    Both sums ignore null amounts and are 0 when there is nothing to add.  With
+    ``last_posting`` the same pass over the ledger also returns the date of the
+    account's latest posting (``last_date``, null when it has none).
     """
-    txn = (account_ledger(bank, "account_id", "amount")
-           .groupBy("account_id").agg(F.sum("amount").alias("txn_sum")))
+    cols = ["account_id", "amount"] + (["txn_timestamp"] if last_posting else [])
+    aggs = [F.sum("amount").alias("txn_sum")]
+    if last_posting:
+        aggs.append(F.max("txn_timestamp").cast("date").alias("last_date"))
+    txn = account_ledger(bank, *cols).groupBy("account_id").agg(*aggs)
     card = per_card_to_account(
         card_ledger(bank, "card_id", "amount").groupBy("card_id").agg(F.sum("amount").alias("s")),
         bank, [F.sum("s").alias("card_sum")])
@@ -112,7 +117,8 @@ def account_money_totals(bank: Bank) -> DataFrame:
             .join(card, "account_id", "left")
             .select("account_id", "customer_id", "balance",
                     F.coalesce("txn_sum", zero).alias("txn_sum"),
-                    F.coalesce("card_sum", zero).alias("card_sum")))
+                    F.coalesce("card_sum", zero).alias("card_sum"),
+                    *(["last_date"] if last_posting else [])))
 
 
 def outflow(amount: str = "amount", txn_type: str = "txn_type") -> Column:
