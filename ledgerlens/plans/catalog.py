@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.operators import (balances, balances_sql, cards, cards_sql, customers, customers_sql,
                                   dashboards, dashboards_sql, holdings, holdings_sql, loans, loans_sql,
-                                  periods, periods_sql, transactions, transactions_sql, trends,
-                                  trends_sql)
+                                  insights, insights_sql, periods, periods_sql, transactions,
+                                  transactions_sql, trends, trends_sql)
 from ledgerlens.sources.bank import Bank
 
 
@@ -174,3 +174,9 @@ register("loans_maturing", trends.loans_maturing, trends_sql.LOANS_MATURING_SQL,
          into=ANALYTICS)
 register("resent_transaction_audit", trends.resent_transaction_audit,
          trends_sql.RESENT_TRANSACTION_AUDIT_SQL, into=ANALYTICS)
+register("customer_churn_signals", insights.customer_churn_signals,
+         insights_sql.CUSTOMER_CHURN_SIGNALS_SQL, dated=True, into=ANALYTICS)
+register("category_share_by_state", insights.category_share_by_state,
+         insights_sql.CATEGORY_SHARE_BY_STATE_SQL, into=ANALYTICS)
+register("branch_daily_liquidity", insights.branch_daily_liquidity,
+         insights_sql.BRANCH_DAILY_LIQUIDITY_SQL, into=ANALYTICS)

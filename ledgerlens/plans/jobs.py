@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
 from ledgerlens.operators import (approx, balances, cards, customers, dashboards, holdings, identity,
-                                  integrity, loans, periods, risk, transactions, trends)
+                                  insights, integrity, loans, periods, risk, transactions, trends)
 from ledgerlens.plans import layout, load
 from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import read_bank
@@ -580,3 +580,20 @@ def loan_default_risk_scores(spark: SparkSession, path: str, as_of: AsOf = None)
     """Probability of default of every active loan, from a model trained on settled loans."""
     bank = read_bank(spark, path)
     return risk.loan_default_risk_scores(bank, resolve_as_of(spark, as_of, bank))
+
+
+def customer_churn_signals(spark: SparkSession, path: str, as_of: AsOf = None,
+                           days: int = 90) -> DataFrame:
+    """Active accounts whose inflows fell by more than half against the period before."""
+    bank = read_bank(spark, path)
+    return insights.customer_churn_signals(bank, resolve_as_of(spark, as_of, bank), days)
+
+
+def category_share_by_state(spark: SparkSession, path: str) -> DataFrame:
+    """Card purchases per customer state, month and category, with each category's share."""
+    return insights.category_share_by_state(read_bank(spark, path))
+
+
+def branch_daily_liquidity(spark: SparkSession, path: str) -> DataFrame:
+    """Per branch and day: postings, net flow and end-of-day balance."""
+    return insights.branch_daily_liquidity(read_bank(spark, path))
