@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import (add_months, between_days, last_month_bounds, since,
-                                        trailing_start, year_start)
+from ledgerlens.functions.dates import add_months, last_month_bounds, trailing_start, year_start
 from ledgerlens.functions.money import avg2
 from ledgerlens.functions.ordering import top_k
 from ledgerlens.functions.shape import conform
@@ -39,9 +38,8 @@ def avg_limit_by_network(bank: Bank) -> DataFrame:
 def category_purchases_last_month(bank: Bank, as_of: dt.date) -> DataFrame:
     """Purchase amount per merchant category in the month before ``as_of``'s month."""
     start, end = last_month_bounds(as_of)
-    per_merchant = (card_ledger(bank, "merchant_id", "amount",
-                                where=(F.col("txn_type") == "purchase")
-                                & between_days("txn_timestamp", start, end))
+    per_merchant = (card_ledger(bank, "merchant_id", "amount", where=F.col("txn_type") == "purchase",
+                                start=start, end=end)
                     .where(F.col("merchant_id").isNotNull())
                     .groupBy("merchant_id").agg(F.sum("amount").alias("s")))
     out = (per_merchant.join(bank.merchants.select("merchant_id", "category"), "merchant_id")
@@ -50,19 +48,22 @@ def category_purchases_last_month(bank: Bank, as_of: dt.date) -> DataFrame:
                    "category string, total_purchase_amount decimal(24,2)")
 
 
-def _spenders(bank: Bank, where, purchases_only: bool, n: int) -> DataFrame:
+def _spenders(bank: Bank, window: tuple[dt.date | None, dt.date | None], purchases_only: bool,
+              n: int) -> DataFrame:
     """Top ``n`` customers by purchase amount over the card transactions ``where`` selects.
 
     With ``purchases_only`` only purchases are counted and summed; otherwise
     every transaction is counted and non-purchases add 0 to the amount.
     """
     is_purchase = F.col("txn_type") == "purchase"
+    where = None
     if purchases_only:
-        where = is_purchase if where is None else where & is_purchase
+        where = is_purchase
         spent = F.sum("amount")
     else:
         spent = F.sum(F.when(is_purchase, F.col("amount")).otherwise(F.lit(0)))
-    per_card = (card_ledger(bank, "card_id", "txn_type", "amount", where=where)
+    per_card = (card_ledger(bank, "card_id", "txn_type", "amount", where=where,
+                            start=window[0], end=window[1])
                 .where(F.col("card_id").isNotNull())
                 .groupBy("card_id").agg(F.count(F.lit(1)).alias("n"), spent.alias("s")))
     per_account = per_card_to_account(per_card, bank, [F.sum("n").alias("n"), F.sum("s").alias("s")])
@@ -75,7 +76,7 @@ def _spenders(bank: Bank, where, purchases_only: bool, n: int) -> DataFrame:
 
 def top_card_spenders(bank: Bank, n: int = 50) -> DataFrame:
     """Top customers by all-time purchases, with their count of card transactions of every type."""
-    return _spenders(bank, None, purchases_only=False, n=n)
+    return _spenders(bank, (None, None), purchases_only=False, n=n)
 
 
 def top_card_spenders_window(bank: Bank, as_of: dt.date, before: dt.date | str = "2025-01-01",
@@ -86,26 +87,24 @@ def top_card_spenders_window(bank: Bank, as_of: dt.date, before: dt.date | str =
     year past it.
     """
     cutoff = before if isinstance(before, dt.date) else dt.date.fromisoformat(before)
-    where = between_days("txn_timestamp", add_months(as_of, -12), cutoff)
-    return _spenders(bank, where, purchases_only=False, n=n)
+    return _spenders(bank, (add_months(as_of, -12), cutoff), purchases_only=False, n=n)
 
 
 def top_card_purchasers(bank: Bank, n: int = 50) -> DataFrame:
     """Top customers by all-time purchases, counting purchases only."""
-    return _spenders(bank, None, purchases_only=True, n=n)
+    return _spenders(bank, (None, None), purchases_only=True, n=n)
 
 
 def top_card_purchasers_ytd(bank: Bank, as_of: dt.date, n: int = 100) -> DataFrame:
     """:func:`top_card_purchasers` from 1 January through the end of ``as_of``."""
-    where = between_days("txn_timestamp", year_start(as_of), as_of + dt.timedelta(days=1))
-    return _spenders(bank, where, purchases_only=True, n=n)
+    window = (year_start(as_of), as_of + dt.timedelta(days=1))
+    return _spenders(bank, window, purchases_only=True, n=n)
 
 
 def card_cash_advances(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
     """Cash-advance amount per card from ``as_of - days`` on; cards with only
     other activity in the window show 0."""
-    recent = card_ledger(bank, "card_id", "txn_type", "amount",
-                         where=since("txn_timestamp", trailing_start(as_of, days)))
+    recent = card_ledger(bank, "card_id", "txn_type", "amount", start=trailing_start(as_of, days))
     out = recent.groupBy("card_id").agg(
         F.sum(F.when(F.col("txn_type") == "cash_advance", F.col("amount")).otherwise(F.lit(0)))
         .alias("total_spent"))
@@ -115,8 +114,7 @@ def card_cash_advances(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
 
 def top_merchants(bank: Bank, as_of: dt.date, days: int = 60, n: int = 30) -> DataFrame:
     """Top merchants by card amount of every type from ``as_of - days`` on."""
-    per_merchant = (card_ledger(bank, "merchant_id", "amount",
-                                where=since("txn_timestamp", trailing_start(as_of, days)))
+    per_merchant = (card_ledger(bank, "merchant_id", "amount", start=trailing_start(as_of, days))
                     .where(F.col("merchant_id").isNotNull())
                     .groupBy("merchant_id").agg(F.sum("amount").alias("total_spent")))
     out = bank.merchants.select("merchant_id", "merchant_name", "category").join(per_merchant,

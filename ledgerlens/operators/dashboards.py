@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import date_lit, month_of, since, trailing_start, year_start
+from ledgerlens.functions.dates import date_lit, month_of, trailing_start, year_start
 from ledgerlens.functions.money import percent, rounded_ratio
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.measures import (account_ledger, account_money_totals, card_ledger, inflow,
@@ -39,12 +39,12 @@ def executive_kpis(bank: Bank, as_of: dt.date) -> DataFrame:
     loans = bank.loans.agg(F.sum(F.when(F.col("status") == "active", F.col("principal")))
                            .alias("active_loan_principal"))
     cards = bank.cards.agg(F.count(F.lit(1)).alias("n_cards"))
-    interest = account_ledger(bank, "amount", where=(F.col("txn_type") == "interest")
-                              & since("txn_timestamp", ytd)).agg(F.sum("amount").alias("ytd_interest"))
+    interest = account_ledger(bank, "amount", where=F.col("txn_type") == "interest",
+                              start=ytd).agg(F.sum("amount").alias("ytd_interest"))
     opened = (bank.accounts.where(F.col("opened_on") >= date_lit(ytd))
               .join(bank.customers.select("customer_id"), "customer_id", "left_semi")
               .agg(F.count(F.lit(1)).alias("total_ytd_accounts")))
-    card_ytd = card_ledger(bank, where=since("txn_timestamp", ytd)).agg(
+    card_ytd = card_ledger(bank, start=ytd).agg(
         F.count(F.lit(1)).alias("ytd_transactions"))
     out = _one_row(customers)
     for part in (accounts, loans, cards, interest, opened, card_ytd):
@@ -110,7 +110,7 @@ def loan_portfolio_risk(bank: Bank) -> DataFrame:
 def branch_scorecard(bank: Bank, as_of: dt.date, days: int = 60) -> DataFrame:
     """Every branch's size, lending and recent flows, ranked by balance within its state."""
     recent = account_ledger(bank, "account_id", "txn_type", "amount",
-                            where=since("txn_timestamp", trailing_start(as_of, days)))
+                            start=trailing_start(as_of, days))
     flows = (recent.where(F.col("account_id").isNotNull()).groupBy("account_id")
              .agg(F.sum(outflow()).alias("o"), F.sum(inflow()).alias("i")))
     lending = (bank.loans.where(F.col("account_id").isNotNull()).groupBy("account_id")

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import between_days, month_of
+from ledgerlens.functions.dates import month_of
 from ledgerlens.functions.money import percent, rounded_ratio
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.measures import INFLOW_TYPES, account_ledger, card_ledger
@@ -27,8 +27,7 @@ def customer_churn_signals(bank: Bank, as_of: dt.date, days: int = 90) -> DataFr
     mid = end - dt.timedelta(days=days)
     start = mid - dt.timedelta(days=days)
     rows = account_ledger(bank, "account_id", "txn_timestamp", "amount",
-                          where=F.col("txn_type").isin(INFLOW_TYPES)
-                          & between_days("txn_timestamp", start, end))
+                          where=F.col("txn_type").isin(INFLOW_TYPES), start=start, end=end)
     recent = F.col("txn_timestamp") >= F.lit(mid.isoformat()).cast("timestamp_ntz")
     zero = F.lit(Decimal("0.00"))
     per_account = (rows.where(F.col("account_id").isNotNull()).groupBy("account_id")

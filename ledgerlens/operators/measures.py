@@ -9,20 +9,45 @@ the joins that follow see one row per entity, so no task receives a hot key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import date_lit, month_start, since, ts_lit
 from ledgerlens.sources.bank import Bank
 
 OUTFLOW_TYPES = ["withdrawal", "transfer_out", "fee"]
 INFLOW_TYPES = ["deposit", "transfer_in", "interest"]
 
 
-def account_ledger(bank: Bank, *columns: str, where: Column | None = None) -> DataFrame:
+def _window(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Keep rows with ``start <= txn_timestamp < end`` (midnights; either side open).
+
+    When the ledger is stored partitioned by month (a ``month`` column, as in
+    the statement layout), the bounds are also stated on ``month`` so that
+    Spark skips the folders of months outside the window.
+    """
+    if start is not None:
+        df = df.where(since("txn_timestamp", start))
+        if "month" in df.columns:
+            df = df.where(F.col("month") >= date_lit(month_start(start)))
+    if end is not None:
+        df = df.where(F.col("txn_timestamp") < ts_lit(end))
+        if "month" in df.columns:
+            df = df.where(F.col("month") < date_lit(end) if end.day == 1 else
+                          F.col("month") <= date_lit(month_start(end)))
+    return df
+
+
+def account_ledger(bank: Bank, *columns: str, where: Column | None = None,
+                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Distinct account postings with only ``columns`` (plus the id).
 
-    The filter and the projection are applied before de-duplication so that
-    the Parquet scan reads only the needed columns and row groups and the
+    ``start`` and ``end`` bound ``txn_timestamp`` (from midnight of ``start``
+    to before midnight of ``end``); ``where`` adds any other filter.  Filters
+    and the projection are applied before de-duplication so that the Parquet
+    scan reads only the needed columns, row groups and month folders, and the
     de-duplication shuffle moves only those columns.  Copies are exact, so a
     row and its copy pass or fail a filter together, and ``distinct`` over the
     id and the kept columns removes exactly the copies.  ``distinct`` plans as
@@ -30,16 +55,17 @@ def account_ledger(bank: Bank, *columns: str, where: Column | None = None) -> Da
     ``dropDuplicates`` would need ``first()`` over string columns, which Spark
     runs as a sort-based aggregate, sorting the whole ledger twice.
     """
-    df = bank.account_transactions
+    df = _window(bank.account_transactions, start, end)
     if where is not None:
         df = df.where(where)
     df = df.select("transaction_id", *[c for c in columns if c != "transaction_id"])
     return df if bank.ledgers_distinct else df.distinct()
 
 
-def card_ledger(bank: Bank, *columns: str, where: Column | None = None) -> DataFrame:
-    """Distinct card transactions with only ``columns`` (plus the id)."""
-    df = bank.card_transactions
+def card_ledger(bank: Bank, *columns: str, where: Column | None = None,
+                start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Distinct card transactions with only ``columns`` (plus the id); see :func:`account_ledger`."""
+    df = _window(bank.card_transactions, start, end)
     if where is not None:
         df = df.where(where)
     df = df.select("card_txn_id", *[c for c in columns if c != "card_txn_id"])

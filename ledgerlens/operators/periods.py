@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import date_lit, since, year_start
+from ledgerlens.functions.dates import date_lit, year_start
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.measures import OUTFLOW_TYPES, account_ledger, card_ledger
 from ledgerlens.sources.bank import Bank
@@ -16,8 +16,8 @@ from ledgerlens.sources.bank import Bank
 
 def interest_ytd(bank: Bank, as_of: dt.date) -> DataFrame:
     """Interest credited since 1 January of ``as_of``'s year; null when none."""
-    rows = account_ledger(bank, "amount", where=(F.col("txn_type") == "interest")
-                          & since("txn_timestamp", year_start(as_of)))
+    rows = account_ledger(bank, "amount", where=F.col("txn_type") == "interest",
+                          start=year_start(as_of))
     return conform(rows.agg(F.sum("amount").alias("ytd_interest")), "ytd_interest decimal(24,2)")
 
 
@@ -59,7 +59,7 @@ def accounts_opened_ytd(bank: Bank, as_of: dt.date) -> DataFrame:
 
 def card_txns_ytd(bank: Bank, as_of: dt.date) -> DataFrame:
     """One row: card transactions of every type since 1 January."""
-    rows = card_ledger(bank, where=since("txn_timestamp", year_start(as_of)))
+    rows = card_ledger(bank, start=year_start(as_of))
     return conform(rows.agg(F.count(F.lit(1)).alias("ytd_transactions")), "ytd_transactions bigint")
 
 

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import (calendar_age, date_lit, last_month_bounds,
-                                        between_days, padded_name, since, trailing_start)
+from ledgerlens.functions.dates import (calendar_age, date_lit, last_month_bounds, padded_name, since,
+                                        trailing_start)
 from ledgerlens.functions.money import avg2
 from ledgerlens.functions.shape import conform
 from ledgerlens.operators.measures import account_ledger, customer_accounts, inflow, outflow
@@ -24,8 +24,7 @@ PAYMENT_DESCRIPTIONS = ["Withdrawal", "Transfer Out", "Interest", "Fee"]
 
 def channel_mix(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
     """Count and signed sum per channel from ``as_of - days`` on (no upper bound)."""
-    recent = account_ledger(bank, "channel", "amount",
-                            where=since("txn_timestamp", trailing_start(as_of, days)))
+    recent = account_ledger(bank, "channel", "amount", start=trailing_start(as_of, days))
     out = recent.groupBy("channel").agg(F.count(F.lit(1)).alias("txn_count"),
                                         F.sum("amount").alias("total_amount"))
     return conform(out.orderBy(F.desc("txn_count"), F.asc_nulls_last("channel")),
@@ -34,8 +33,7 @@ def channel_mix(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
 
 def channel_counts(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
     """Transaction count per channel over the same window as :func:`channel_mix`."""
-    recent = account_ledger(bank, "channel",
-                            where=since("txn_timestamp", trailing_start(as_of, days)))
+    recent = account_ledger(bank, "channel", start=trailing_start(as_of, days))
     out = recent.groupBy("channel").agg(F.count(F.lit(1)).alias("transaction_count"))
     return conform(out.orderBy(F.desc("transaction_count"), F.asc_nulls_last("channel")),
                    "channel string, transaction_count bigint")
@@ -118,8 +116,7 @@ def null_id_transactions(bank: Bank) -> DataFrame:
 def branch_txns_last_month(bank: Bank, as_of: dt.date) -> DataFrame:
     """Postings per branch during the calendar month before ``as_of``'s month."""
     start, end = last_month_bounds(as_of)
-    per_account = (account_ledger(bank, "account_id",
-                                  where=between_days("txn_timestamp", start, end))
+    per_account = (account_ledger(bank, "account_id", start=start, end=end)
                    .where(F.col("account_id").isNotNull())
                    .groupBy("account_id").agg(F.count(F.lit(1)).alias("n")))
     per_branch = (per_account.join(bank.accounts.select("account_id", "branch_id"), "account_id")
@@ -157,7 +154,7 @@ def days_since_last_txn(bank: Bank, as_of: dt.date) -> DataFrame:
 def _cash_flow(bank: Bank, as_of: dt.date, days: int, by_channel: bool) -> DataFrame:
     keys = ["account_id", "channel"] if by_channel else ["account_id"]
     recent = account_ledger(bank, "account_id", "channel", "txn_type", "amount",
-                            where=since("txn_timestamp", trailing_start(as_of, days)))
+                            start=trailing_start(as_of, days))
     per_account = (recent.where(F.col("account_id").isNotNull()).groupBy(*keys)
                    .agg(F.sum(outflow()).alias("o"), F.sum(inflow()).alias("i")))
     group = ["branch_id", "channel"] if by_channel else ["branch_id"]

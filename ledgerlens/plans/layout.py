@@ -21,17 +21,28 @@ from ledgerlens.functions.dates import month_of, to_date
 from ledgerlens.schema import SCHEMAS
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["account_transactions"].fields]
+# The entity each ledger is clustered by within a month.
+CLUSTER_KEYS = {"account_transactions": "account_id", "card_transactions": "card_id"}
 
 
-def write_statement_layout(postings: DataFrame, path: str, distinct: bool = False) -> None:
-    """Store postings once each, clustered by month, account and time."""
-    rows = postings if distinct else postings.distinct()
+def write_ledger_layout(rows: DataFrame, path: str, table: str, distinct: bool = False) -> None:
+    """Store a ledger once per row, in month folders clustered by entity and time.
+
+    Copies are exact rows, so ``distinct`` keeps every transaction once.
+    """
+    key = CLUSTER_KEYS[table]
+    rows = rows if distinct else rows.distinct()
     (rows.withColumn("month", month_of("txn_timestamp"))
-     .repartitionByRange("month", "account_id", "txn_timestamp")
-     .sortWithinPartitions("month", "account_id", "txn_timestamp")
+     .repartitionByRange("month", key, "txn_timestamp")
+     .sortWithinPartitions("month", key, "txn_timestamp")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
+def write_statement_layout(postings: DataFrame, path: str, distinct: bool = False) -> None:
+    """Store postings once each, clustered by month, account and time."""
+    write_ledger_layout(postings, path, "account_transactions", distinct)
+
+
 def read_statement_layout(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(SCHEMAS["account_transactions"].fields
                           + [T.StructField("month", T.DateType())])

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import resolve_as_of
 from ledgerlens.plans.catalog import REPORTS, Report
-from ledgerlens.schema import RESENT_FEEDS
+from ledgerlens.plans.layout import write_ledger_layout
+from ledgerlens.schema import RESENT_FEEDS, SCHEMAS
 from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import Bank, read_bank, table_path
 
@@ -32,12 +33,20 @@ DASHBOARDS = ["executive_kpis", "card_usage_cube", "loan_portfolio_risk", "branc
 
 
 def snapshot_bank(spark: SparkSession, bank: Bank, folder: str) -> Bank:
-    """Write a consistent copy of the tables (ledgers de-duplicated) and open it."""
+    """Write a consistent copy of the tables and open it.
+
+    The ledgers are de-duplicated once and stored in month folders clustered
+    by account or card, so every windowed report of the run reads only the
+    months it needs.
+    """
     for table, df in bank.tables().items():
-        if table in RESENT_FEEDS and not bank.ledgers_distinct:
-            df = df.distinct()
-        df.write.mode("overwrite").parquet(table_path(folder, table))
-    return read_bank(spark, folder, ledgers_distinct=True)
+        target = table_path(folder, table)
+        if table in RESENT_FEEDS:
+            write_ledger_layout(df.select(*SCHEMAS[table].fieldNames()), target, table,
+                                distinct=bank.ledgers_distinct)
+        else:
+            df.write.mode("overwrite").parquet(target)
+    return read_bank(spark, folder, ledgers_distinct=True, ledgers_by_month=True)
 
 
 def run_reports(spark: SparkSession, bank: Bank, as_of: dt.date, out_folder: str,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerlens.schema import SCHEMAS, TABLE_ORDER
 
@@ -20,12 +21,19 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str,
-               fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Read one table with its declared schema; the schema is never inferred."""
+def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet",
+               options: dict[str, str] | None = None, by_month: bool = False) -> DataFrame:
+    """Read one table with its declared schema; the schema is never inferred.
+
+    With ``by_month`` the table is stored in ``month=YYYY-MM-01`` folders and
+    the frame carries that ``month`` column, on which filters prune folders.
+    """
     if table not in SCHEMAS:
         raise ValueError(f"unknown bank table {table!r}; expected one of {TABLE_ORDER}")
-    reader = spark.read.schema(SCHEMAS[table]).format(fmt).options(**(options or {}))
+    schema = SCHEMAS[table]
+    if by_month:
+        schema = T.StructType(schema.fields + [T.StructField("month", T.DateType())])
+    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
     path = table_path(folder, table) if fmt == "parquet" else f"{folder.rstrip('/')}/{table}"
     return reader.load(path)
 
@@ -88,16 +96,25 @@ class Bank:
         return self.card_transactions.distinct()
 
 
+LEDGERS = ("account_transactions", "card_transactions")
+
+
 def read_bank(spark: SparkSession, folder: str, fmt: str = "parquet",
-              ledgers_distinct: bool = False) -> Bank:
-    """Open the eight tables of a bank folder lazily."""
-    tables = {name: read_table(spark, folder, name, fmt) for name in TABLE_ORDER}
+              ledgers_distinct: bool = False, ledgers_by_month: bool = False) -> Bank:
+    """Open the eight tables of a bank folder lazily.
+
+    ``ledgers_by_month`` says the two transaction tables are stored in month
+    folders (as written by the ledger layout), so date windows prune them.
+    """
+    tables = {name: read_table(spark, folder, name, fmt,
+                               by_month=ledgers_by_month and name in LEDGERS)
+              for name in TABLE_ORDER}
     return Bank(ledgers_distinct=ledgers_distinct, **tables)
 
 
 def table_scan(bank: Bank, table: str) -> DataFrame:
     """Every row of one table, repeated rows included, also registered for SQL."""
-    df = bank.table(table)
+    df = bank.table(table).select(*SCHEMAS[table].fieldNames())
     df.createOrReplaceTempView(table)
     return df
 
