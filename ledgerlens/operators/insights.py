@@ -1,5 +1,5 @@
 """Further bank insights: early churn signals, where card spend goes by
-region, and branch liquidity day by day."""
+region, branch liquidity day by day, and cards used in two states at once."""
 
 from __future__ import annotations
 
@@ -91,3 +91,65 @@ def branch_daily_liquidity(bank: Bank) -> DataFrame:
            .withColumn("closing_balance", F.col("opening") + F.sum("net_flow").over(running)))
     return conform(out, "branch_id bigint, txn_date date, n_txns bigint, net_flow decimal(24,2), "
                         "closing_balance decimal(38,2)")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
+    """Card transactions away from the holder's state close in time to one at home.
+
+    A card transaction is at home when its merchant's state is the state of
+    the customer holding the card (card, account, customer), and away when
+    both states are known and differ.  An away transaction is reported when
+    the same card has a home transaction at most ``minutes`` minutes before or
+    after it, since one card is rarely in two states that quickly; one of the
+    two may be a copied card.  ``gap_seconds`` is the distance to the nearest
+    such home transaction.
+
+    No rows are paired.  Time is cut into buckets ``minutes`` long, so a home
+    transaction within reach lies in the away transaction's own bucket or in
+    one of its two neighbours.  Every home transaction is also copied into
+    both neighbouring buckets as a marker row, and a running max and min of
+    home times over the (card, bucket) window give the nearest home times
+    before and after each row.  A window holds one card's activity over a few
+    minutes, so even the busiest card spreads over many tasks, and the ledger
+    is read and shuffled once.
+    """
+    width = minutes * 60 * 1_000_000
+    merchants = bank.merchants.select("merchant_id", F.col("state").alias("merchant_state"))
+    holders = (bank.cards.select("card_id", "account_id")
+               .join(bank.accounts.select("account_id", "customer_id"), "account_id")
+               .join(bank.customers.select("customer_id", F.col("state").alias("home_state")),
+                     "customer_id"))
+    us = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("txn_timestamp"))
+    located = (card_ledger(bank, "card_id", "merchant_id", "txn_timestamp")
+               .join(merchants, "merchant_id").join(holders, "card_id")
+               .where(F.col("merchant_state").isNotNull() & F.col("home_state").isNotNull())
+               .withColumn("us", us)
+               .withColumn("home", F.col("merchant_state") == F.col("home_state")))
+    # A marker (shift -1 or +1) keeps only the card, bucket and home time; its
+    # home time precedes every row of the next bucket and follows every row of
+    # the bucket before.
+    shift = F.explode(F.when(F.col("home"), F.array(F.lit(0), F.lit(-1), F.lit(1)))
+                      .otherwise(F.array(F.lit(0))))
+    own = F.col("shift") == 0
+    rows = (located.select("*", shift.alias("shift"))
+            .select("card_id", "us",
+                    (((F.col("us") - F.pmod("us", F.lit(width))) / width).cast("long")
+                     + F.col("shift")).alias("bucket"),
+                    F.when(F.col("home"), F.col("us")).alias("home_us"),
+                    *[F.when(own, F.col(c)).alias(c)
+                      for c in ("card_txn_id", "customer_id", "txn_timestamp", "merchant_id",
+                                "merchant_state", "home_state")],
+                    (own & ~F.col("home")).alias("away")))
+    ordered = Window.partitionBy("card_id", "bucket").orderBy("us")
+    before = F.max("home_us").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min("home_us").over(ordered.rangeBetween(0, Window.unboundedFollowing))
+    gap = F.least(F.col("us") - F.col("before"), F.col("after") - F.col("us"))
+    out = (rows.withColumn("before", before).withColumn("after", after)
+           .where(F.col("away")).withColumn("gap", gap).where(F.col("gap") <= width)
+           .withColumn("gap_seconds", F.col("gap") / 1_000_000))
+    return conform(out, "card_txn_id bigint, card_id bigint, customer_id bigint, "
+                        "txn_timestamp timestamp_ntz, merchant_id bigint, merchant_state string, "
+                        "home_state string, gap_seconds double")

@@ -48,3 +48,20 @@ SELECT d.branch_id, d.txn_date, d.n_txns, CAST(d.net_flow AS DECIMAL(24,2)) AS n
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS closing_balance
 FROM d JOIN o ON o.branch_id = d.branch_id
 """
+
+CARD_GEO_MISMATCH_SQL = f"""
+WITH l AS (SELECT t.card_txn_id, t.card_id, a.customer_id, t.txn_timestamp, t.merchant_id,
+                  m.state AS merchant_state, cu.state AS home_state
+           FROM {K} t JOIN merchants m ON m.merchant_id = t.merchant_id
+           JOIN cards c ON c.card_id = t.card_id
+           JOIN accounts a ON a.account_id = c.account_id
+           JOIN customers cu ON cu.customer_id = a.customer_id
+           WHERE m.state IS NOT NULL AND cu.state IS NOT NULL)
+SELECT w.card_txn_id, w.card_id, w.customer_id, w.txn_timestamp, w.merchant_id,
+       w.merchant_state, w.home_state,
+       min(abs(epoch_us(w.txn_timestamp) - epoch_us(h.txn_timestamp))) / 1000000.0 AS gap_seconds
+FROM l w JOIN l h ON h.card_id = w.card_id AND h.merchant_state = h.home_state
+ AND abs(epoch_us(w.txn_timestamp) - epoch_us(h.txn_timestamp)) <= 30 * CAST(60000000 AS BIGINT)
+WHERE w.merchant_state <> w.home_state
+GROUP BY ALL
+"""

@@ -180,3 +180,5 @@ register("category_share_by_state", insights.category_share_by_state,
          insights_sql.CATEGORY_SHARE_BY_STATE_SQL, into=ANALYTICS)
 register("branch_daily_liquidity", insights.branch_daily_liquidity,
          insights_sql.BRANCH_DAILY_LIQUIDITY_SQL, into=ANALYTICS)
+register("card_geo_mismatch", insights.card_geo_mismatch, insights_sql.CARD_GEO_MISMATCH_SQL,
+         into=ANALYTICS)

@@ -597,3 +597,8 @@ def category_share_by_state(spark: SparkSession, path: str) -> DataFrame:
 def branch_daily_liquidity(spark: SparkSession, path: str) -> DataFrame:
     """Per branch and day: postings, net flow and end-of-day balance."""
     return insights.branch_daily_liquidity(read_bank(spark, path))
+
+
+def card_geo_mismatch(spark: SparkSession, path: str, minutes: int = 30) -> DataFrame:
+    """Card transactions outside the holder's state within minutes of one at home."""
+    return insights.card_geo_mismatch(read_bank(spark, path), minutes)
