@@ -1,5 +1,6 @@
 """Further bank insights: early churn signals, where card spend goes by
-region, branch liquidity day by day, and cards used in two states at once."""
+region, branch liquidity day by day, cards used in two states at once, and
+how long customers of each joining month stay active."""
 
 from __future__ import annotations
 
@@ -153,3 +154,38 @@ def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
     return conform(out, "card_txn_id bigint, card_id bigint, customer_id bigint, "
                         "txn_timestamp timestamp_ntz, merchant_id bigint, merchant_state string, "
                         "home_state string, gap_seconds double")
+
+
+def customer_cohort_retention(bank: Bank) -> DataFrame:
+    """Per joining month, how many of its customers post in each later month.
+
+    A customer's cohort is the month of ``created_at`` (the earliest, should
+    a customer appear twice).  A customer is active in a month when any of
+    their accounts has a posting in it; months before the cohort month are
+    ignored.  ``months_since`` counts from the cohort month (0 is the joining
+    month) and ``retention_pct`` is the active share of the whole cohort.
+
+    Activity needs no de-duplication: a re-sent copy falls in the month of its
+    original.  The ledger is reduced to distinct (account, month) pairs with a
+    map-side partial aggregate before anything is joined, so the busiest
+    account adds one row per month.
+    """
+    cohorts = (bank.customers.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+               .groupBy("customer_id").agg(F.min(month_of("created_at")).alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    account_months = (bank.account_transactions.where(F.col("account_id").isNotNull())
+                      .select("account_id", month_of("txn_timestamp").alias("month")).distinct())
+    customer_months = (account_months
+                       .join(bank.accounts.select("account_id", "customer_id")
+                             .where(F.col("customer_id").isNotNull()), "account_id")
+                       .select("customer_id", "month").distinct())
+    since = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month"))
+    active = (customer_months.join(cohorts, "customer_id")
+              .withColumn("months_since", since).where(F.col("months_since") >= 0)
+              .groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    out = (active.join(sizes, "cohort_month")
+           .withColumn("retention_pct", percent(F.col("active_customers"), F.col("cohort_size"))))
+    return conform(out, "cohort_month date, months_since int, active_customers bigint, "
+                        "cohort_size bigint, retention_pct decimal(38,2)")

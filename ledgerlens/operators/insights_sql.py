@@ -65,3 +65,23 @@ FROM l w JOIN l h ON h.card_id = w.card_id AND h.merchant_state = h.home_state
 WHERE w.merchant_state <> w.home_state
 GROUP BY ALL
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT customer_id, min(CAST(date_trunc('month', created_at) AS DATE)) AS cohort_month
+           FROM customers WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
+           GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
+m AS (SELECT DISTINCT a.customer_id, CAST(date_trunc('month', t.txn_timestamp) AS DATE) AS month
+      FROM account_transactions t JOIN accounts a ON a.account_id = t.account_id
+      WHERE a.customer_id IS NOT NULL),
+x AS (SELECT c.cohort_month,
+             CAST((year(m.month) - year(c.cohort_month)) * 12
+                  + month(m.month) - month(c.cohort_month) AS INTEGER) AS months_since,
+             count(*) AS active_customers
+      FROM m JOIN c ON c.customer_id = m.customer_id
+      WHERE m.month >= c.cohort_month
+      GROUP BY ALL)
+SELECT x.cohort_month, x.months_since, x.active_customers, s.cohort_size,
+       {ratio_sql('100 * x.active_customers', 0, 's.cohort_size')} AS retention_pct
+FROM x JOIN s ON s.cohort_month = x.cohort_month
+"""

@@ -182,3 +182,5 @@ register("branch_daily_liquidity", insights.branch_daily_liquidity,
          insights_sql.BRANCH_DAILY_LIQUIDITY_SQL, into=ANALYTICS)
 register("card_geo_mismatch", insights.card_geo_mismatch, insights_sql.CARD_GEO_MISMATCH_SQL,
          into=ANALYTICS)
+register("customer_cohort_retention", insights.customer_cohort_retention,
+         insights_sql.CUSTOMER_COHORT_RETENTION_SQL, into=ANALYTICS)

@@ -602,3 +602,8 @@ def branch_daily_liquidity(spark: SparkSession, path: str) -> DataFrame:
 def card_geo_mismatch(spark: SparkSession, path: str, minutes: int = 30) -> DataFrame:
     """Card transactions outside the holder's state within minutes of one at home."""
     return insights.card_geo_mismatch(read_bank(spark, path), minutes)
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Per joining month, the customers active in each later month and their share."""
+    return insights.customer_cohort_retention(read_bank(spark, path))

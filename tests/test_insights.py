@@ -82,3 +82,29 @@ def test_busy_card_matches_pairwise(spark, sf001):
     bank = _bank(spark, read_bank(spark, sf001), txns)
     for minutes in (1, 30):
         assert _got(bank, minutes) == pairwise(txns, minutes)
+
+
+def test_cohort_retention_on_built_rows(spark, sf001):
+    from decimal import Decimal
+    from ledgerlens.operators.insights import customer_cohort_retention
+    d = dt.date
+    customers = spark.createDataFrame(
+        [(1, d(2025, 1, 15)), (1, d(2025, 2, 1)),   # listed twice: the earlier month counts
+         (2, d(2025, 1, 31)), (3, d(2025, 1, 2)), (4, None)],
+        "customer_id bigint, created_at date")
+    accounts = spark.createDataFrame([(10, 1), (11, 1), (20, 2), (40, 4), (50, None)],
+                                     "account_id bigint, customer_id bigint")
+    t = dt.datetime
+    postings = spark.createDataFrame(
+        [(1, 10, t(2025, 1, 20)), (2, 11, t(2025, 1, 21)),   # two accounts, one customer
+         (3, 10, t(2025, 3, 1)), (3, 10, t(2025, 3, 1)),     # a re-sent copy
+         (4, 20, t(2024, 12, 31, 23, 59)),                   # before the cohort month
+         (5, 20, t(2025, 3, 31, 23, 59, 59)),
+         (6, 40, t(2025, 2, 1)), (7, 50, t(2025, 2, 1)), (8, None, t(2025, 2, 1))],
+        "transaction_id bigint, account_id bigint, txn_timestamp timestamp_ntz")
+    base = read_bank(spark, sf001)
+    bank = Bank(**{**base.tables(), "customers": customers, "accounts": accounts,
+                   "account_transactions": postings})
+    got = sorted(tuple(r) for r in customer_cohort_retention(bank).collect())
+    jan = d(2025, 1, 1)
+    assert got == [(jan, 0, 1, 3, Decimal("33.33")), (jan, 2, 2, 3, Decimal("66.67"))]
