@@ -45,7 +45,7 @@ class Bank:
     ``ledgers_distinct`` is true when both transaction tables are known to
     hold every id once (for example after the quarantine load or the
     streaming ingest).  Reports then skip the de-duplication shuffle that raw
-    feeds with re-sent copies need.
+    feeds with re-sent copies need (see ``operators.measures.account_ledger``).
     """
 
     branches: DataFrame
@@ -78,23 +78,6 @@ class Bank:
         for name, df in self.tables().items():
             df.createOrReplaceTempView(prefix + name)
 
-    def distinct_account_transactions(self) -> DataFrame:
-        """Account postings with re-sent copies removed.
-
-        Copies are exact rows, so ``distinct`` removes exactly them; Spark plans
-        it as a hash aggregate whose shuffle spreads rows by all their values,
-        so a very busy account creates no hot key.
-        """
-        if self.ledgers_distinct:
-            return self.account_transactions
-        return self.account_transactions.distinct()
-
-    def distinct_card_transactions(self) -> DataFrame:
-        """Card transactions with re-sent copies removed (see above)."""
-        if self.ledgers_distinct:
-            return self.card_transactions
-        return self.card_transactions.distinct()
-
 
 LEDGERS = ("account_transactions", "card_transactions")
 
