@@ -114,9 +114,12 @@ def train_default_model(features: DataFrame, holdout: float = 0.2,
 
 def loan_default_risk_scores(bank: Bank, as_of: dt.date) -> DataFrame:
     """Every active loan with its probability of default and risk band."""
+    # Fitting passes over the labelled loans several times; the cache is
+    # released once the model is fitted, and scoring reads the loans once.
     features = loan_features(bank, as_of).cache()
     labelled = features.where(F.col("label").isNotNull())
     model = _pipeline().fit(_weighted(labelled))
+    features.unpersist()
     active = features.where(F.col("status") == "active").withColumn("weight", F.lit(1.0))
     scored = model.transform(active).withColumn("risk_score", vector_to_array("probability")[1])
     band = F.when(F.col("risk_score") < BANDS[0][0], BANDS[0][1]).when(
