@@ -94,7 +94,8 @@ def branch_daily_liquidity(bank: Bank) -> DataFrame:
                         "closing_balance decimal(38,2)")
 
 
-EPOCH = dt.datetime(1970, 1, 1)
+# Origin of the microsecond clock; a zone-free literal, so times count as wall-clock.
+EPOCH = "1970-01-01 00:00:00"
 
 
 def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
