@@ -155,16 +155,18 @@ def loans_maturing(bank: Bank, as_of: dt.date, days: int = 90) -> DataFrame:
 
 
 def _resent(df: DataFrame, key: str, source: str) -> DataFrame:
-    # Find repeated ids with a shuffle of the id column alone; only rows of
-    # those ids are then compared column by column.
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n_copies"))
-                .where(F.col("n_copies") > 1))
-    rows = df.join(repeated.select(key), key, "left_semi")
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    compared = rows.groupBy(key).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
-    return (repeated.join(compared, key)
+    # Group by whole rows first: each distinct version of an id, with how many
+    # rows carry it.  Map-side partial aggregation folds identical copies
+    # before the shuffle, and grouping treats nulls as equal.  Per id, the
+    # copies are then the sum of those counts and are identical exactly when
+    # there is one version.  Both steps pre-aggregate, so an id re-sent so
+    # often that it holds a large share of the feed never gathers in one task.
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("rows"))
+    return (versions.groupBy(key)
+            .agg(F.sum("rows").alias("n_copies"), F.count(F.lit(1)).alias("n_versions"))
+            .where(F.col("n_copies") > 1)
             .select(F.lit(source).alias("source"), F.col(key).alias("txn_id"), "n_copies",
-                    F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
+                    (F.col("n_versions") == 1).alias("identical")))
 
 
 def resent_transaction_audit(bank: Bank) -> DataFrame:
