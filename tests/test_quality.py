@@ -75,3 +75,23 @@ def test_typed_load_keeps_rows_and_fills_absent_columns(spark, sf001):
     # A second run replaces, not appends.
     typed_load(spark, raw, out, dt.date(2025, 12, 31))
     assert read_bank(spark, out).accounts.count() == bank.accounts.count()
+
+
+def test_typed_load_reads_csv_by_header(spark, sf001):
+    raw = tempfile.mkdtemp(prefix="raw-csv-")
+    bank = read_bank(spark, sf001)
+    for table, df in bank.tables().items():
+        # Columns in another order than declared: they are matched by name.  The
+        # writer keeps blanks and microseconds so the files hold the exact values.
+        (df.select(*reversed(df.columns)).write.option("header", "true")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+         .csv(os.path.join(raw, table)))
+    out = tempfile.mkdtemp(prefix="typed-csv-")
+    counts = {r.table_name: (r.n_read, r.n_written)
+              for r in typed_load(spark, raw, out, dt.date(2025, 12, 31), fmt="csv").collect()}
+    typed = read_bank(spark, out)
+    for table, df in bank.tables().items():
+        assert counts[table] == (df.count(), df.count())
+        assert typed.table(table).exceptAll(df).count() == 0, table
+        assert df.exceptAll(typed.table(table)).count() == 0, table
