@@ -27,13 +27,18 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
 
     With ``by_month`` the table is stored in ``month=YYYY-MM-01`` folders and
     the frame carries that ``month`` column, on which filters prune folders.
+    CSV files are read with their header row, whose names must match the
+    declared columns in order; a file laid out differently fails instead of
+    loading shifted values (``plans.load.typed_load`` matches by name).
     """
     if table not in SCHEMAS:
         raise ValueError(f"unknown bank table {table!r}; expected one of {TABLE_ORDER}")
     schema = SCHEMAS[table]
     if by_month:
         schema = T.StructType(schema.fields + [T.StructField("month", T.DateType())])
-    reader = spark.read.schema(schema).format(fmt).options(**(options or {}))
+    if options is None:
+        options = {"header": "true", "enforceSchema": "false"} if fmt == "csv" else {}
+    reader = spark.read.schema(schema).format(fmt).options(**options)
     path = table_path(folder, table) if fmt == "parquet" else f"{folder.rstrip('/')}/{table}"
     return reader.load(path)
 

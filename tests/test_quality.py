@@ -4,13 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.integrity import integrity_checks
 from ledgerlens.operators.integrity_sql import INTEGRITY_CHECKS_SQL
 from ledgerlens.plans.load import accepted_bank, quarantine_load, typed_load
 from ledgerlens.schema import RESENT_FEEDS, TABLE_ORDER, rules_for
-from ledgerlens.sources.bank import read_bank
+from ledgerlens.sources.bank import read_bank, read_table
 
 from conftest import duck_for, rows_of_duck, rows_of_spark
 
@@ -95,3 +96,17 @@ def test_typed_load_reads_csv_by_header(spark, sf001):
         assert counts[table] == (df.count(), df.count())
         assert typed.table(table).exceptAll(df).count() == 0, table
         assert df.exceptAll(typed.table(table)).count() == 0, table
+
+
+def test_csv_tables_read_by_checked_header(spark, sf001):
+    raw = tempfile.mkdtemp(prefix="raw-csv-")
+    branches = read_bank(spark, sf001).branches
+    (branches.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(os.path.join(raw, "branches")))
+    got = read_table(spark, raw, "branches", fmt="csv")
+    assert got.exceptAll(branches).count() == 0 and branches.exceptAll(got).count() == 0
+    shuffled = tempfile.mkdtemp(prefix="raw-csv-")
+    (branches.select(*reversed(branches.columns)).write.option("header", "true")
+     .csv(os.path.join(shuffled, "branches")))
+    with pytest.raises(Exception):
+        read_table(spark, shuffled, "branches", fmt="csv").collect()
