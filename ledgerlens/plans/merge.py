@@ -2,8 +2,12 @@
 
 The table lives under one root folder as numbered versions
 (``<root>/version=N``).  Every merge writes the next version; earlier ones
-stay for audit, and readers take the highest.  The merge is an upsert on the
-key: a row of the update replaces the table's row with the same key
+stay for audit.  A version counts once its write has finished: its number is
+then appended to the small ``<root>/_committed`` table, and readers take the
+highest number listed there.  A run that dies while writing leaves no entry,
+and the next merge simply writes that version again.  Finding the latest
+version reads only that table, never the data.  The merge is an upsert on
+the key: a row of the update replaces the table's row with the same key
 entirely, new keys are inserted and other rows are kept, so the same update
 merged twice gives the same table.
 """
@@ -13,7 +17,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.schema import SCHEMAS
 
@@ -29,19 +32,21 @@ def upsert(target: DataFrame, update: DataFrame, key: str) -> DataFrame:
     return update.select(*target.columns).unionByName(kept)
 
 
-def _versioned(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField("version", T.IntegerType())])
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except AnalysisException:
-        return None
+def _committed(root: str) -> str:
+    return f"{root.rstrip('/')}/_committed"
+
 
+def _commit(spark: SparkSession, root: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(_committed(root))
 
-def latest_version(spark: SparkSession, root: str, table: str) -> int | None:
-    versioned = _versioned(spark, root, table)
-    if versioned is None:
+
+def latest_version(spark: SparkSession, root: str, table: str | None = None) -> int | None:
+    """The highest committed version under ``root``, or None when there is none."""
+    try:
+        committed = spark.read.schema("version int").parquet(_committed(root))
+    except AnalysisException:
         return None
-    return versioned.select(F.max("version")).first()[0]
+    return committed.select(F.max("version")).first()[0]
 
 
 def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -65,8 +70,10 @@ def merge_into_table(spark: SparkSession, root: str, table: str, update: DataFra
         if initial is None:
             raise ValueError(f"no version of {table} under {root} and no initial rows given")
         initial.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(f"{root}/version=0")
+        _commit(spark, root, 0)
         version = 0
     current = spark.read.schema(SCHEMAS[table]).parquet(f"{root}/version={version}")
     merged = upsert(current, update, key)
     merged.write.mode("overwrite").parquet(f"{root}/version={version + 1}")
+    _commit(spark, root, version + 1)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{root}/version={version + 1}")

@@ -56,3 +56,19 @@ def test_merge_is_an_idempotent_upsert(spark, sf001):
     assert first == twice
     assert once.count() == accounts.count() + 3
     assert once.where("account_id % 7 = 0 AND account_id < 1000000000000 AND status <> 'dormant'").count() == 0
+
+
+def test_merge_ignores_a_version_whose_write_never_finished(spark, sf001):
+    from ledgerlens.plans.merge import latest_version
+    accounts = read_bank(spark, sf001).accounts
+    root = tempfile.mkdtemp(prefix="merge-")
+    update = accounts.where("account_id % 5 = 0").withColumn("status", F.lit("frozen"))
+    merge_into_table(spark, root, "accounts", update, initial=accounts)
+    assert latest_version(spark, root) == 1
+    # Rows left in the next version's folder by a run that died before committing.
+    accounts.limit(2).write.parquet(f"{root}/version=2")
+    assert latest_version(spark, root) == 1
+    merged = merge_into_table(spark, root, "accounts", update)
+    assert latest_version(spark, root) == 2
+    assert merged.count() == accounts.count()
+    assert merged.where("account_id % 5 = 0 AND status <> 'frozen'").count() == 0
