@@ -118,6 +118,8 @@ def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
     minutes, so even the busiest card spreads over many tasks, and the ledger
     is read and shuffled once.
     """
+    if minutes < 1:
+        raise ValueError(f"minutes must be at least 1, got {minutes}")
     width = minutes * 60 * 1_000_000
     merchants = bank.merchants.select("merchant_id", F.col("state").alias("merchant_state"))
     holders = (bank.cards.select("card_id", "account_id")

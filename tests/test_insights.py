@@ -108,3 +108,9 @@ def test_cohort_retention_on_built_rows(spark, sf001):
     got = sorted(tuple(r) for r in customer_cohort_retention(bank).collect())
     jan = d(2025, 1, 1)
     assert got == [(jan, 0, 1, 3, Decimal("33.33")), (jan, 2, 2, 3, Decimal("66.67"))]
+
+
+def test_geo_window_must_be_positive(spark, sf001):
+    import pytest
+    with pytest.raises(ValueError):
+        card_geo_mismatch(read_bank(spark, sf001), minutes=0)
