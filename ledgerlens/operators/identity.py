@@ -7,12 +7,7 @@ Clusters are the connected groups of these links.
 The links are built as stars, not as all pairs: every member of a group that
 shares an address or number is linked to the group's smallest customer id,
 so a group of a million records yields a million links rather than a
-trillion.  Connected components are then found by min-label propagation with
-pointer jumping (each round a node takes the smallest label among itself
-and its neighbours, then the label of that label), which reaches the
-smallest id of every component in a number of rounds that grows with the
-logarithm of its diameter in practice.  Each round is checkpointed to cut
-the lineage and stops once no label changes.
+trillion.
 """
 
 from __future__ import annotations
@@ -20,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.graph import connected_components
 from ledgerlens.functions.shape import conform
-from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.bank import Bank
 
 
@@ -48,31 +43,6 @@ def star_links(people: DataFrame, id_col: str, keys: list[Column]) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node id of the node's component."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("node"), "label").checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (links.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")),
-                            "dst")
-                     .groupBy("src").agg(F.min("nl").alias("nl")))
-        step = (labels.join(neighbour.select(F.col("src").alias("node"), "nl"), "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("jump")),
-                            "label", "left")
-                  .select("node", F.least("label", F.coalesce("jump", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def customer_duplicate_clusters(bank: Bank) -> DataFrame:
     """Customers linked by e-mail or phone, with their cluster's smallest id and size."""
     links = star_links(bank.customers, "customer_id", [email_key(), phone_key()])

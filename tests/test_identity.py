@@ -69,3 +69,14 @@ def test_chain_through_email_and_phone(spark, sf001):
     bank = Bank(**{**base.tables(), "customers": customers})
     got = {tuple(r) for r in customer_duplicate_clusters(bank).collect()}
     assert got == {(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4)}
+
+
+def test_long_chain_is_one_cluster(spark, sf001):
+    # Made-up e-mails and phones: customer i shares an e-mail or a phone with i + 1,
+    # so the ids fall along one chain of 400.
+    rows = [(i, f"p{i // 2}@x.in", f"98{(i + 1) // 2:08d}") for i in range(400)]
+    customers = spark.createDataFrame(rows, "customer_id bigint, email string, phone string")
+    base = read_bank(spark, sf001)
+    bank = Bank(**{**base.tables(), "customers": customers})
+    got = {tuple(r) for r in customer_duplicate_clusters(bank).collect()}
+    assert got == {(i, 0, 400) for i in range(400)}
