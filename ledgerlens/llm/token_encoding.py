@@ -36,7 +36,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A chunk ends where the hash of the last 32 bytes has this many low zero bits.
 CUT_BITS = 10
 #: Bytes of chunk text whose ids a task keeps at most.
-KEPT_BYTES = 32 << 20
+KEPT_BYTES = 8 << 20
+#: Rows encoded or decoded at once; bounds what a task holds besides one batch of its input.
+ROWS_AT_ONCE = 500
 
 FIRST_BREAK = re.compile(rb"[!-~](?=[ \n])")
 
@@ -141,8 +143,10 @@ def _added(df: DataFrame, source: str, name: str, kind, make) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c) for c in kept] + [make(batch.column(source))]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, name])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                columns = [part.column(c) for c in kept] + [make(part.column(source))]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, name])
 
     return df.mapInArrow(run, schema)
 
