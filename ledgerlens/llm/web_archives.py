@@ -36,9 +36,8 @@ RECORD = ("type string, id string, concurrent_to string, uri string, digest stri
           "fields map<string, string>, payload binary")
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of the bytes in base 32: five hexadecimal digits make four of its characters."""
-    digest = F.sha1(data)
+def base32(digest: Column) -> Column:
+    """A digest of 40 hexadecimal digits in base 32: each five of them make four of its characters."""
     digits = []
     for i in range(0, 40, 5):
         bits = F.conv(F.substring(digest, i + 1, 5), 16, 10).cast("int")
@@ -60,9 +59,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Write a WARC transaction for every row into gzipped files in the new folder ``folder``."""
     body = F.coalesce(F.col(payload), F.lit(""))
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), body.alias("body"),
-                         base32_sha1(body.cast("binary")).alias("digest"))
-    firsts = pages.groupBy("digest").agg(F.min("key").alias("first"))
-    pages = pages.join(firsts, "digest").withColumn("uuid", F.uuid())
+                         F.sha1(body.cast("binary")).alias("sha1"))
+    firsts = pages.groupBy("sha1").agg(F.min("key").alias("first"))
+    pages = pages.join(firsts, "sha1").withColumn("uuid", F.uuid())
     own = F.col("key").eqNullSafe(F.col("first"))
     response = F.concat(F.lit("<urn:uuid:"), "uuid", F.lit(">"))
     uri = F.regexp_replace("url", r"[\x00-\x20]", "%20")
@@ -79,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         _record(part_of("request") | {"Content-Type": "application/http; msgtype=request"}, request),
         _record(common | {"WARC-Type": F.when(own, "response").otherwise("revisit"), "WARC-Record-ID": response,
                           "WARC-Profile": F.when(~own, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                          "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
+                          "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),
                           "Content-Type": "application/http; msgtype=response"}, answer),
         _record(part_of("metadata") | {"Content-Type": "application/warc-fields"}, notes))
     (pages.select(F.explode(records).alias("value")).write.option("lineSep", END * 2)
