@@ -1,7 +1,6 @@
 """Approximate distribution and cardinality figures for charts.
 
-Spark's sketch aggregates (``percentile_approx`` and HyperLogLog++ behind
-``approx_count_distinct``) merge partial sketches from every task, so a hot
+Spark's sketch aggregates (``percentile_approx`` and HyperLogLog) merge partial sketches from every task, so a hot
 group costs no more than any other and no group is ever gathered in one place.
 """
 
@@ -17,8 +16,9 @@ from ledgerlens.sources.bank import Bank
 
 # Rank error of percentile_approx is at most n / ACCURACY.
 ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Logarithm of the distinct-count sketch's slots: a relative error of about 0.8%.
+# Sketches of small groups stay small.
+SKETCH_BITS = 14
 
 
 def balance_quantiles_by_account_type(bank: Bank) -> DataFrame:
@@ -53,5 +53,5 @@ def distinct_cardholders_by_merchant_month(bank: Bank) -> DataFrame:
     out = (bank.card_transactions
            .where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull())
            .groupBy("merchant_id", month_of("txn_timestamp").alias("month"))
-           .agg(F.approx_count_distinct("card_id", DISTINCT_RSD).alias("approx_cards")))
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_id", SKETCH_BITS)).alias("approx_cards")))
     return conform(out, "merchant_id bigint, month date, approx_cards bigint")

@@ -64,13 +64,6 @@ GROUP BY m.merchant_id, m.merchant_name, m.category
 ORDER BY total_spent DESC NULLS FIRST, m.merchant_id LIMIT 30
 """
 
-NULL_COUNT_CARDHOLDERS_SQL = """
-SELECT c.customer_id, c.full_name, count(t.card_txn_id) AS n_transactions
-FROM customers c JOIN accounts a ON a.customer_id = c.customer_id JOIN cards k ON k.account_id = a.account_id
-LEFT JOIN card_transactions t ON t.card_id = k.card_id
-GROUP BY c.customer_id, c.full_name HAVING count(t.card_txn_id) IS NULL
-"""
-
 IDLE_CARDHOLDERS_SQL = """
 SELECT c.customer_id, c.full_name FROM customers c
 WHERE EXISTS (SELECT 1 FROM accounts a JOIN cards k ON k.account_id = a.account_id

@@ -49,8 +49,8 @@ BRANCH_SCORECARD_SQL = f"""
 WITH {P},
 flows AS (
   SELECT a.branch_id,
-    sum(CASE WHEN t.txn_type IN ('withdrawal', 'transfer_out', 'fee') THEN -t.amount ELSE 0 END) AS o,
-    sum(CASE WHEN t.txn_type IN ('deposit', 'transfer_in', 'interest') THEN t.amount ELSE 0 END) AS i
+    sum(CASE WHEN t.txn_type IN ('withdrawal', 'transfer_out', 'fee') THEN -coalesce(t.amount, 0) ELSE 0 END) AS o,
+    sum(CASE WHEN t.txn_type IN ('deposit', 'transfer_in', 'interest') THEN coalesce(t.amount, 0) ELSE 0 END) AS i
   FROM {T} t JOIN accounts a ON a.account_id = t.account_id, p
   WHERE t.txn_timestamp >= p.as_of - INTERVAL 60 DAY GROUP BY a.branch_id),
 acc AS (SELECT branch_id, count(*) AS n, count(DISTINCT customer_id) AS nc, sum(balance) AS b

@@ -16,14 +16,6 @@ JOIN cards k ON k.account_id = a.account_id JOIN {K} t ON t.card_id = k.card_id
 GROUP BY c.customer_id, c.full_name HAVING sum(t.amount) IS NOT NULL
 """
 
-LOAN_AND_CARD_HOLDERS_SQL = """
-SELECT c.customer_id, c.full_name, count(l.loan_id) AS n_loans, count(k.card_id) AS n_cards
-FROM customers c JOIN accounts a ON a.customer_id = c.customer_id
-LEFT JOIN loans l ON l.account_id = a.account_id LEFT JOIN cards k ON k.account_id = a.account_id
-GROUP BY c.customer_id, c.full_name
-HAVING count(l.loan_id) >= 1 AND count(k.card_id) >= 1
-"""
-
 LOAN_AND_CARD_COUNTS_SQL = """
 WITH crd AS (SELECT a.customer_id, count(*) AS n FROM cards k JOIN accounts a ON a.account_id = k.account_id
              GROUP BY a.customer_id),

@@ -149,7 +149,9 @@ def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
                     (own & ~F.col("home")).alias("away")))
     ordered = Window.partitionBy("card_id", "bucket").orderBy("us")
     before = F.max("home_us").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
-    after = F.min("home_us").over(ordered.rangeBetween(0, Window.unboundedFollowing))
+    # Running back in time, as a frame that ends in the unbounded future is recomputed for every row.
+    backwards = Window.partitionBy("card_id", "bucket").orderBy(F.col("us").desc())
+    after = F.min("home_us").over(backwards.rangeBetween(Window.unboundedPreceding, 0))
     gap = F.least(F.col("us") - F.col("before"), F.col("after") - F.col("us"))
     out = (rows.withColumn("before", before).withColumn("after", after)
            .where(F.col("away")).withColumn("gap", gap).where(F.col("gap") <= width)

@@ -148,10 +148,10 @@ def account_money_totals(bank: Bank, last_posting: bool = False) -> DataFrame:
 
 
 def outflow(amount: str = "amount", txn_type: str = "txn_type") -> Column:
-    """Money leaving an account, shown positive; other types add 0."""
-    return F.when(F.col(txn_type).isin(OUTFLOW_TYPES), -F.col(amount)).otherwise(F.lit(0))
+    """Money leaving an account, shown positive; other types and null amounts add 0."""
+    return F.when(F.col(txn_type).isin(OUTFLOW_TYPES), -F.coalesce(amount, F.lit(0))).otherwise(F.lit(0))
 
 
 def inflow(amount: str = "amount", txn_type: str = "txn_type") -> Column:
-    """Money entering an account; other types add 0."""
-    return F.when(F.col(txn_type).isin(INFLOW_TYPES), F.col(amount)).otherwise(F.lit(0))
+    """Money entering an account; other types and null amounts add 0."""
+    return F.when(F.col(txn_type).isin(INFLOW_TYPES), F.coalesce(amount, F.lit(0))).otherwise(F.lit(0))

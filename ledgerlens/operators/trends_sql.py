@@ -41,9 +41,9 @@ WHERE a.status = 'active' AND (last.ts IS NULL OR last.ts < p.as_of - INTERVAL 3
 BRANCH_MONTHLY_CASH_FLOW_SQL = f"""
 SELECT b.branch_id, b.branch_name, CAST(date_trunc('month', t.txn_timestamp) AS DATE) AS month,
   count(*) AS n_txns,
-  CAST(sum(CASE WHEN t.txn_type IN ('withdrawal', 'transfer_out', 'fee') THEN -t.amount ELSE 0 END)
+  CAST(sum(CASE WHEN t.txn_type IN ('withdrawal', 'transfer_out', 'fee') THEN -coalesce(t.amount, 0) ELSE 0 END)
        AS DECIMAL(24,2)) AS outflows,
-  CAST(sum(CASE WHEN t.txn_type IN ('deposit', 'transfer_in', 'interest') THEN t.amount ELSE 0 END)
+  CAST(sum(CASE WHEN t.txn_type IN ('deposit', 'transfer_in', 'interest') THEN coalesce(t.amount, 0) ELSE 0 END)
        AS DECIMAL(24,2)) AS inflows
 FROM branches b JOIN accounts a ON a.branch_id = b.branch_id JOIN {T} t ON t.account_id = a.account_id
 GROUP BY 1, 2, 3

@@ -50,16 +50,13 @@ def register(name: str, fn, sql: str | None = None, dated: bool = False,
 register("customers_by_state", customers.customers_by_state, customers_sql.CUSTOMERS_BY_STATE_SQL)
 register("new_customers_by_month", customers.new_customers_by_month,
          customers_sql.NEW_CUSTOMERS_BY_MONTH_SQL)
-register("branch_account_status", customers.branch_account_status,
-         customers_sql.BRANCH_ACCOUNT_STATUS_SQL)
-register("branch_deposits", customers.branch_deposits, customers_sql.BRANCH_DEPOSITS_SQL)
-register("top_customers_by_balance", customers.top_customers_by_balance,
-         customers_sql.TOP_CUSTOMERS_BY_BALANCE_SQL)
+register("branch_account_status", customers.branch_account_status)
+register("branch_deposits", customers.branch_deposits)
+register("top_customers_by_balance", customers.top_customers_by_balance)
 register("avg_balance_by_type", customers.avg_balance_by_type, customers_sql.AVG_BALANCE_BY_TYPE_SQL)
 register("accounts_opened_by_month", customers.accounts_opened_by_month,
          customers_sql.ACCOUNTS_OPENED_BY_MONTH_SQL)
-register("product_penetration", customers.product_penetration,
-         customers_sql.PRODUCT_PENETRATION_SQL)
+register("product_penetration", customers.product_penetration)
 register("non_active_account_holders", customers.non_active_account_holders,
          customers_sql.NON_ACTIVE_ACCOUNT_HOLDERS_SQL)
 register("customers_without_active_account", customers.customers_without_active_account,
@@ -67,8 +64,7 @@ register("customers_without_active_account", customers.customers_without_active_
 
 
 register("channel_mix", transactions.channel_mix, transactions_sql.CHANNEL_MIX_SQL, dated=True)
-register("payments_by_channel", transactions.payments_by_channel,
-         transactions_sql.PAYMENTS_BY_CHANNEL_SQL)
+register("payments_by_channel", transactions.payments_by_channel)
 register("monthly_txn_counts", transactions.monthly_txn_counts,
          transactions_sql.MONTHLY_TXN_COUNTS_SQL)
 register("avg_txn_by_type", transactions.avg_txn_by_type, transactions_sql.AVG_TXN_BY_TYPE_SQL)
@@ -77,8 +73,7 @@ register("channel_counts", transactions.channel_counts, transactions_sql.CHANNEL
 register("weekend_txns", transactions.weekend_txns, transactions_sql.WEEKEND_TXNS_SQL)
 register("account_net_inflow", transactions.account_net_inflow,
          transactions_sql.ACCOUNT_NET_INFLOW_SQL, dated=True)
-register("null_id_transactions", transactions.null_id_transactions,
-         transactions_sql.NULL_ID_TRANSACTIONS_SQL)
+register("null_id_transactions", transactions.null_id_transactions)
 register("branch_txns_last_month", transactions.branch_txns_last_month,
          transactions_sql.BRANCH_TXNS_LAST_MONTH_SQL, dated=True)
 register("age_of_last_txn", transactions.age_of_last_txn, transactions_sql.AGE_OF_LAST_TXN_SQL,
@@ -99,8 +94,7 @@ register("loan_simple_interest", loans.loan_simple_interest, loans_sql.LOAN_SIMP
 register("customer_loan_interest", loans.customer_loan_interest, loans_sql.CUSTOMER_LOAN_INTEREST_SQL)
 register("account_holders_without_loans", loans.account_holders_without_loans,
          loans_sql.ACCOUNT_HOLDERS_WITHOUT_LOANS_SQL)
-register("top_principal_by_loan_id", loans.top_principal_by_loan_id,
-         loans_sql.TOP_PRINCIPAL_BY_LOAN_ID_SQL)
+register("top_principal_by_loan_id", loans.top_principal_by_loan_id)
 register("defaulted_avg_rate", loans.defaulted_avg_rate, loans_sql.DEFAULTED_AVG_RATE_SQL)
 register("closed_loans", loans.closed_loans, loans_sql.CLOSED_LOANS_SQL)
 register("loan_monthly_instalment", loans.loan_monthly_instalment,
@@ -121,7 +115,7 @@ register("top_card_spenders_window", cards.top_card_spenders_window,
          cards_sql.TOP_CARD_SPENDERS_WINDOW_SQL, dated=True)
 register("card_cash_advances", cards.card_cash_advances, cards_sql.CARD_CASH_ADVANCES_SQL, dated=True)
 register("top_merchants", cards.top_merchants, cards_sql.TOP_MERCHANTS_SQL, dated=True)
-register("null_count_cardholders", cards.null_count_cardholders, cards_sql.NULL_COUNT_CARDHOLDERS_SQL)
+register("null_count_cardholders", cards.null_count_cardholders)
 register("top_card_purchasers", cards.top_card_purchasers, cards_sql.TOP_CARD_PURCHASERS_SQL)
 register("top_card_purchasers_ytd", cards.top_card_purchasers_ytd,
          cards_sql.TOP_CARD_PURCHASERS_YTD_SQL, dated=True)
@@ -130,8 +124,7 @@ register("idle_cardholders", cards.idle_cardholders, cards_sql.IDLE_CARDHOLDERS_
 
 register("cards_per_customer", holdings.cards_per_customer, holdings_sql.CARDS_PER_CUSTOMER_SQL)
 register("lifetime_card_spend", holdings.lifetime_card_spend, holdings_sql.LIFETIME_CARD_SPEND_SQL)
-register("loan_and_card_holders", holdings.loan_and_card_holders,
-         holdings_sql.LOAN_AND_CARD_HOLDERS_SQL)
+register("loan_and_card_holders", holdings.loan_and_card_holders)
 register("salary_accounts_by_branch", holdings.salary_accounts_by_branch,
          holdings_sql.SALARY_ACCOUNTS_BY_BRANCH_SQL)
 register("loan_and_card_counts", holdings.loan_and_card_counts, holdings_sql.LOAN_AND_CARD_COUNTS_SQL)

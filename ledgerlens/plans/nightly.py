@@ -50,13 +50,18 @@ def snapshot_bank(spark: SparkSession, bank: Bank, folder: str) -> Bank:
 
 
 def run_reports(spark: SparkSession, bank: Bank, as_of: dt.date, out_folder: str,
-                reports: dict[str, Report], label: str = "report", threads: int = 4) -> DataFrame:
-    """Write every report for ``as_of`` and return (name, as_of, n_rows) per report."""
+                reports: dict[str, Report], label: str = "report", threads: int = 4,
+                names: dict[str, str] | None = None) -> DataFrame:
+    """Write every report for ``as_of`` and return (name, as_of, n_rows) per report.
+
+    ``names`` may give reports other names for their folders and the result.
+    """
 
     def one(report: Report) -> tuple[str, dt.date, int]:
-        target = f"{out_folder.rstrip('/')}/{report.name}/as_of={as_of.isoformat()}"
+        name = (names or {}).get(report.name, report.name)
+        target = f"{out_folder.rstrip('/')}/{name}/as_of={as_of.isoformat()}"
         report.run(bank, as_of).write.mode("overwrite").parquet(target)
-        return report.name, as_of, spark.read.parquet(target).count()
+        return name, as_of, spark.read.parquet(target).count()
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         rows = list(pool.map(one, reports.values()))
@@ -68,21 +73,21 @@ def _root(spark: SparkSession, job: str, path: str) -> str:
 
 
 def nightly_report_run(spark: SparkSession, path: str, as_of: dt.date | str | None = None,
-                       out_folder: str | None = None) -> DataFrame:
+                       out_folder: str | None = None, names: dict[str, str] | None = None) -> DataFrame:
     """Run every published report and dashboard dataset for one date."""
     bank = read_bank(spark, path)
     day = resolve_as_of(spark, as_of, bank)
     root = out_folder or _root(spark, "nightly", path)
     snap = snapshot_bank(spark, bank, f"{root}/_snapshot/as_of={day.isoformat()}")
-    return run_reports(spark, snap, day, root, REPORTS)
+    return run_reports(spark, snap, day, root, REPORTS, names=names)
 
 
 def dashboard_refresh(spark: SparkSession, path: str, as_of: dt.date | str | None = None,
-                      out_folder: str | None = None) -> DataFrame:
+                      out_folder: str | None = None, names: dict[str, str] | None = None) -> DataFrame:
     """Rebuild the six dashboard datasets for one date from one consistent read."""
     bank = read_bank(spark, path)
     day = resolve_as_of(spark, as_of, bank)
     root = out_folder or _root(spark, "dashboards", path)
     snap = snapshot_bank(spark, bank, f"{root}/_snapshot/as_of={day.isoformat()}")
     chosen = {name: REPORTS[name] for name in DASHBOARDS}
-    return run_reports(spark, snap, day, root, chosen, label="dataset")
+    return run_reports(spark, snap, day, root, chosen, label="dataset", names=names)
