@@ -30,8 +30,9 @@ from ledgerlens.llm.char_tagger import CharTagger, char_codes
 KINDS = ["email", "ip", "card", "phone"]
 #: Characters in a window, and from one window's start to the next.
 WINDOW, STRIDE = 96, 48
-#: Labelled windows used for training, chosen from the whole corpus by hash.
+#: Labelled windows used for training, chosen by hash from about TRAIN_TEXTS texts of the whole corpus.
 TRAIN_WINDOWS = 3000
+TRAIN_TEXTS = 100_000
 TRAIN_STEPS = 200
 #: Windows tagged at once; bounds a task's memory.
 TAGGED_AT_ONCE = 2048
@@ -105,7 +106,10 @@ def _cut(codes: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 
 def fit_tagger(docs: DataFrame, text: str = "text") -> CharTagger:
-    """A tagger trained on at most ``TRAIN_WINDOWS`` labelled windows of the corpus."""
+    """A tagger trained on at most ``TRAIN_WINDOWS`` different labelled windows of the corpus.
+
+    Hashes choose the texts they come from, so what reaches the driver does not grow with the corpus.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +125,9 @@ def fit_tagger(docs: DataFrame, text: str = "text") -> CharTagger:
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(tags, pa.binary())],
                                              ["codes", "tags"])
 
-    rows = (docs.select(text).where(F.col(text).rlike(CLUE)).mapInArrow(label, "codes binary, tags binary")
+    one_in = max(1, docs.count() // TRAIN_TEXTS)
+    chosen = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(one_in)) == 0).where(F.col(text).rlike(CLUE))
+    rows = (chosen.mapInArrow(label, "codes binary, tags binary").distinct()
             .orderBy(F.xxhash64("codes"), "codes", "tags").limit(TRAIN_WINDOWS).collect())
     shaped = lambda k: np.frombuffer(b"".join(r[k] for r in rows), np.uint8).reshape(-1, WINDOW).astype(np.int32)
     tagger = CharTagger(1 + len(KINDS))
