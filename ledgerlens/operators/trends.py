@@ -81,6 +81,36 @@ def daily_account_balance_history(bank: Bank) -> DataFrame:
                         "closing_balance decimal(38,2)")
 
 
+def average_monthly_balance(bank: Bank, as_of: dt.date) -> DataFrame:
+    """Average and lowest end-of-day balance per account and month, quiet days included.
+
+    The stored balance is the opening balance.  Months run from an account's
+    first posting to ``as_of``.  Each stretch between two posting days is one
+    row until it is split at the month's ends, so days are never unfolded.
+    """
+    account = Window.partitionBy("account_id").orderBy("day")
+    after = dt.timedelta(days=1) + as_of
+    daily = (account_ledger(bank, "account_id", "txn_timestamp", "amount", end=after)
+             .where(F.col("account_id").isNotNull())
+             .groupBy("account_id", F.col("txn_timestamp").cast("date").alias("day"))
+             .agg(F.coalesce(F.sum("amount"), F.lit(Decimal("0.00"))).alias("net")))
+    opening = (daily.groupBy("account_id").agg(F.trunc(F.min("day"), "month").alias("day"))
+               .withColumn("net", F.lit(Decimal("0.00"))))
+    stretches = (daily.unionByName(opening).groupBy("account_id", "day").agg(F.sum("net").alias("net"))
+                 .withColumn("net", F.sum("net").over(account).cast("decimal(24,2)"))
+                 .withColumn("until", F.coalesce(F.lead("day").over(account), date_lit(after)))
+                 .withColumn("month", F.explode(F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"),
+                                                           F.expr("interval 1 month")))))
+    days = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
+    monthly = (stretches.withColumn("days", days).groupBy("account_id", "month")
+               .agg((F.sum(F.col("net") * F.col("days")) / F.sum("days").cast("decimal(4,0)")).alias("mean"),
+                    F.min("net").alias("least")))
+    out = (monthly.join(bank.accounts.where(F.col("balance").isNotNull()).select("account_id", "balance"), "account_id")
+           .withColumn("avg_balance", F.round(F.col("balance") + F.col("mean"), 2))
+           .withColumn("min_balance", F.col("balance") + F.col("least")))
+    return conform(out, "account_id bigint, month date, avg_balance decimal(38,2), min_balance decimal(38,2)")
+
+
 def dormancy_candidates(bank: Bank, as_of: dt.date, days: int = 365) -> DataFrame:
     """Accounts marked exactly 'active' without a posting since ``as_of - days``.
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
-from ledgerlens.operators import (approx, balances, cards, customers, dashboards, holdings, identity,
+from ledgerlens.operators import (approx, arrears, balances, cards, customers, dashboards, holdings, identity,
                                   insights, integrity, loans, periods, risk, transactions, trends)
 from ledgerlens.plans import layout, load
 from ledgerlens.session import job_folder
-from ledgerlens.sources.bank import read_bank
+from ledgerlens.sources.bank import read_bank, read_repayments
 
 AsOf = dt.date | str | None
 
@@ -607,3 +607,21 @@ def card_geo_mismatch(spark: SparkSession, path: str, minutes: int = 30) -> Data
 def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Per joining month, the customers active in each later month and their share."""
     return insights.customer_cohort_retention(read_bank(spark, path))
+
+
+def average_monthly_balance(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    """Average and lowest end-of-day balance per account and calendar month."""
+    bank = read_bank(spark, path)
+    return trends.average_monthly_balance(bank, resolve_as_of(spark, as_of, bank))
+
+
+def loan_arrears_ageing(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    """Per active loan, instalments due against repayments received, with its ageing bucket."""
+    bank = read_bank(spark, path)
+    return arrears.loan_arrears_ageing(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank))
+
+
+def loan_roll_rates(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    """Loans moving between ageing buckets, month by month."""
+    bank = read_bank(spark, path)
+    return arrears.loan_roll_rates(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank))

@@ -11,7 +11,7 @@ partition consecutively in their stored order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
@@ -44,3 +44,19 @@ def assign_surrogate_keys(batch: DataFrame, key: str, order_by: list[str],
                 .join(F.broadcast(offset_frame), "p")
                 .withColumn(key, F.col("base") + F.col("pos") + 1))
     return numbered.select(key, *[c for c in batch.columns if c != key])
+
+
+def append_batch(spark: SparkSession, ledger_path: str, batch: DataFrame, key: str, reference: str) -> DataFrame:
+    """Append the rows of ``batch`` that the stored ledger lacks, and return the whole ledger.
+
+    Rows are known by the sender's ``reference``: each is appended once, however
+    often it is delivered, and numbered in its order after the ledger's largest
+    ``key``.  Stored rows stay as they are.  One append may run at a time.
+    """
+    ledger = spark.read.parquet(ledger_path)
+    known = ledger.where(F.col(reference).isNotNull()).select(reference)
+    new = batch.where(F.col(reference).isNotNull()).distinct().dropDuplicates([reference]).join(known, reference, "left_anti")
+    largest = ledger.agg(F.max(key)).first()[0] or 0
+    numbered = assign_surrogate_keys(new, key, [reference], largest)
+    numbered.select(*ledger.columns).write.mode("append").parquet(ledger_path)
+    return spark.read.schema(ledger.schema).parquet(ledger_path)

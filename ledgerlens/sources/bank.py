@@ -43,6 +43,12 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     return reader.load(path)
 
 
+def read_repayments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments received for loans, from ``<folder>/loan_repayments.parquet``; re-sent copies included."""
+    return spark.read.schema("repayment_id bigint, loan_id bigint, paid_on date, amount decimal(14,2)").parquet(
+        table_path(folder, "loan_repayments"))
+
+
 @dataclass(frozen=True)
 class Bank:
     """The bank's tables.
