@@ -8,10 +8,12 @@ suffixes of all texts are compared by these hashes over the passage length:
    with one anchor form a run.
 2. Runs whose whole context occurs again repeat throughout.
 3. What is left can repeat only in part, along the edges of common passages.
-   Runs that share half a passage before or after the anchor meet in one task.
-   Their suffixes are sorted by the hash of their first ``length`` bytes (a
-   stable merge sort), and neighbours that are equal there repeat.  Equal
-   neighbours also must agree in place around the anchor and in a second hash.
+   Runs that share half a passage before or after the anchor meet in one task,
+   where a merge sort puts the suffixes that begin equally far from it in
+   order.  Two suffixes are compared at the first byte after their common
+   extension, which a binary search over hashes finds.  Neighbours that have
+   ``length`` bytes in common repeat; these bytes are then compared themselves,
+   in case hashes collided.
 
 Defined results: null and empty texts have no bytes; texts shorter than the
 passage length lose nothing; matches never cross texts; a repeated row repeats
@@ -37,6 +39,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 GRAM_DOUBLINGS = 5
 #: Runs of one group in a block.
 BLOCK = 8192
+#: Suffixes compared, and bytes checked, in one vectorised step.
+COMPARED_AT_ONCE, CHECKED_AT_ONCE = 1 << 15, 1 << 22
 #: Texts looked up by a broadcast table of their marks at most; more are looked up by a join.
 BROADCAST_TEXTS = 500_000
 
@@ -55,7 +59,14 @@ class PrefixHashes:
         np.cumsum(_BYTES[table][data] * up[:-1], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
+        return mixed(self._sum(start, end) + (end - start).astype(np.uint64))
+
+    def equal(self, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether the stretches of ``size`` bytes at ``a`` and ``b`` have the same hash."""
+        return self._sum(a, a + size) == self._sum(b, b + size)
+
+    def _sum(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.down[start]
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -140,6 +151,83 @@ def cut_contexts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         cut, "group bigint, node bigint, key bigint, print bigint, low int, anchor int, bytes binary")
 
 
+class Suffixes:
+    """The order of suffixes of ``data`` that start at ``at``, by their first ``length`` bytes."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, length: int):
+        self.data, self.at, self.length = data, at, length
+        self.hashes = PrefixHashes(data)
+        self.whole = self.hashes.of(at, at + length)
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes at places ``a`` and ``b`` have in common, up to ``length``."""
+        same = np.zeros(len(a), np.int64)
+        for bit in reversed(range(self.length.bit_length())):
+            reach = np.minimum(same + (1 << bit), self.length)
+            same = np.where(self.hashes.equal(a + same, b + same, reach - same), reach, same)
+        return same
+
+    def compare(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """-1, 0 or 1 where suffix ``x`` comes before, equals or comes after suffix ``y``."""
+        out = np.zeros(len(x), np.int8)
+        for k in range(0, len(x), COMPARED_AT_ONCE):
+            own, other = x[k:k + COMPARED_AT_ONCE], y[k:k + COMPARED_AT_ONCE]
+            differ = np.flatnonzero(self.whole[own] != self.whole[other])
+            a, b = self.at[own[differ]], self.at[other[differ]]
+            same = np.minimum(self.common(a, b), self.length - 1)
+            out[k + differ] = np.sign(self.data[a + same].astype(np.int16) - self.data[b + same])
+        return out
+
+    def merge_sort(self, order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """``order`` with each bucket of suffixes sorted; buckets begin at ``firsts``.
+
+        All runs of one width are merged at once: a suffix moves on by the number of
+        suffixes in the neighbouring run that come before it.
+        """
+        sizes = np.diff(np.append(firsts, len(order)))
+        width = 1
+        while (large := sizes > width).any():
+            first, size = np.repeat(firsts[large], sizes[large]), np.repeat(sizes[large], sizes[large])
+            inside = np.arange(len(first)) - np.repeat(np.cumsum(sizes[large]) - sizes[large], sizes[large])
+            right = inside // width % 2 == 1
+            start = inside // width * width
+            start += np.where(right, -width, width)
+            low = np.minimum(start, size)
+            high = np.minimum(start + width, size)
+            begin, own = low.copy(), order[first + inside]
+            while len(open_ := np.flatnonzero(low < high)):
+                mid = (low[open_] + high[open_]) // 2
+                found = self.compare(order[first[open_] + mid], own[open_])
+                before = (found < 0) | ((found == 0) & right[open_])
+                low[open_] = np.where(before, mid + 1, low[open_])
+                high[open_] = np.where(before, high[open_], mid)
+            order[first + inside + (low - begin) - np.where(right, width, 0)] = own
+            width *= 2
+        return order
+
+    def equal_bytes(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether suffixes ``x`` and ``y`` really have the same first ``length`` bytes.
+
+        Where the pair before, one byte earlier, was the same two texts, only the last byte is new.
+        """
+        by_place = np.argsort(self.at[x], kind="stable")
+        a, b = self.at[x[by_place]], self.at[y[by_place]]
+        new = np.ones(len(a), bool)
+        new[1:] = (np.diff(a) != 1) | (np.diff(b) != 1)
+        right = self.data[a + self.length - 1] == self.data[b + self.length - 1]
+        heads, span = np.flatnonzero(new), np.arange(self.length)
+        for k in range(0, len(heads), CHECKED_AT_ONCE // self.length):
+            some = heads[k:k + CHECKED_AT_ONCE // self.length]
+            right[some] = (self.data[a[some, None] + span] == self.data[b[some, None] + span]).all(axis=1)
+        # The pairs after a wrong byte hold it too; none counts up to the next pair of texts.
+        wrong = np.where(right, -1, np.arange(len(a)))
+        last_wrong = np.maximum.accumulate(wrong) if len(a) else wrong
+        head = np.maximum.accumulate(np.where(new, np.arange(len(a)), 0)) if len(a) else wrong
+        out = np.zeros(len(a), bool)
+        out[by_place] = last_wrong < head
+        return out
+
+
 def sort_suffixes(contexts: DataFrame, length: int) -> DataFrame:
     """``key``, ``print``, ``low`` and ``high`` of suffixes that equal another of their group over ``length`` bytes."""
 
@@ -149,17 +237,21 @@ def sort_suffixes(contexts: DataFrame, length: int) -> DataFrame:
             counts = np.diff(ends) - length + 1
             row = np.repeat(np.arange(len(counts)), counts)
             begin = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = ends[row] + begin
-            prefix, check = (PrefixHashes(data, k).of(at, at + length) for k in (0, 1))
             group = np.searchsorted(starts, np.arange(batch.num_rows), "right")[row]
             low, anchor = batch.column("low").to_numpy(), batch.column("anchor").to_numpy()
+            # Equal suffixes have their anchor at the same distance, so only those are put in order.
             gap = (anchor - low)[row] - begin
-            order = np.argsort(prefix, kind="stable")
-            same = np.ones(max(len(order) - 1, 0), bool)
-            for x in (prefix, check, group, gap):
-                same &= x[order[1:]] == x[order[:-1]]
+            order = np.lexsort([gap, group])
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(group[order]) != 0) | (np.diff(gap[order]) != 0)
+            suffixes = Suffixes(data, ends[row] + begin, length)
+            order = suffixes.merge_sort(order, np.flatnonzero(new))
+            x, y = order[:-1], order[1:]
+            same = ~new[1:] & (suffixes.whole[x] == suffixes.whole[y])
+            x, y = x[same], y[same]
+            same = suffixes.equal_bytes(x, y)
             again = np.zeros(len(order), bool)
-            again[order[1:][same]] = again[order[:-1][same]] = True
+            again[x[same]] = again[y[same]] = True
             edge = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]])) | np.concatenate([[False], np.diff(row) != 0, [False]]))
             first, last = edge[:-1], edge[1:] - 1
             first, last = (x[again[first]] for x in (first, last)) if len(first) else (first, last)

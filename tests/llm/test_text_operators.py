@@ -4,13 +4,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import language_mixture, personal_data, source_mixing, token_encoding
 from ledgerlens.llm.near_duplicates import near_duplicates
-from ledgerlens.llm.repeated_passages import without_repeats
+from ledgerlens.llm.repeated_passages import Suffixes, without_repeats
 
 SCHEMA = "doc_id bigint, text string, n string, h1 string"  # the last two clash with inner names
 
@@ -84,6 +85,18 @@ def test_repeated_passages_match_all_windows(spark):
     assert without_repeats(made(spark, [])).count() == 0
 
 
+def test_suffixes_sort_as_their_bytes_do():
+    raw = bytes(random.Random(9).choice(b"ab") for _ in range(1500)) + b"a" * 100
+    places = np.arange(len(raw) - 12)
+    suffixes = Suffixes(np.frombuffer(raw, np.uint8), places, 12)
+    mixed, firsts = np.random.default_rng(9).permutation(places), np.array([0, 1, 4, 500, 502])
+    found = suffixes.merge_sort(mixed.copy(), firsts)
+    for a, b in zip(firsts, [*firsts[1:], len(places)]):
+        assert found[a:b].tolist() == sorted(mixed[a:b].tolist(), key=lambda i: raw[i:i + 12])
+    other = np.roll(places, -1)
+    assert suffixes.equal_bytes(places, other).tolist() == [raw[i:i + 12] == raw[j:j + 12] for i, j in zip(places, other)]
+
+
 def test_tokens_equal_the_undivided_encoding_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
