@@ -214,17 +214,19 @@ class Suffixes:
         a, b = self.at[x[by_place]], self.at[y[by_place]]
         new = np.ones(len(a), bool)
         new[1:] = (np.diff(a) != 1) | (np.diff(b) != 1)
-        right = self.data[a + self.length - 1] == self.data[b + self.length - 1]
-        heads, span = np.flatnonzero(new), np.arange(self.length)
+        place, heads = np.arange(len(a)), np.flatnonzero(new)
+        # A wrong byte spoils every pair of the same two texts that holds it: all up to ``until``.
+        wrong = self.data[a + self.length - 1] != self.data[b + self.length - 1]
+        until = np.where(wrong, place + self.length - 1, -1)
+        span = np.arange(self.length)
         for k in range(0, len(heads), CHECKED_AT_ONCE // self.length):
             some = heads[k:k + CHECKED_AT_ONCE // self.length]
-            right[some] = (self.data[a[some, None] + span] == self.data[b[some, None] + span]).all(axis=1)
-        # The pairs after a wrong byte hold it too; none counts up to the next pair of texts.
-        wrong = np.where(right, -1, np.arange(len(a)))
-        last_wrong = np.maximum.accumulate(wrong) if len(a) else wrong
-        head = np.maximum.accumulate(np.where(new, np.arange(len(a)), 0)) if len(a) else wrong
+            wrong = self.data[a[some, None] + span] != self.data[b[some, None] + span]
+            until[some] = np.where(wrong.any(axis=1), some + self.length - 1 - wrong[:, ::-1].argmax(axis=1), -1)
+        stops = np.append(heads[1:], len(a)) if len(a) else heads
+        until = np.minimum(until, np.repeat(stops, stops - heads) - 1)
         out = np.zeros(len(a), bool)
-        out[by_place] = last_wrong < head
+        out[by_place] = np.maximum.accumulate(until) < place
         return out
 
 
