@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import streams
+from ledgerlens.schema import SCHEMAS
 
 from conftest import rows_of_spark
 
@@ -66,3 +67,34 @@ def test_ingest_and_totals_resume_without_double_counting(spark):
         (dt.datetime(2025, 3, 1, 11), "UPI"): (2, Decimal("3.25")),
         (dt.datetime(2025, 3, 1, 12), "UPI"): (1, Decimal("2.00")),
     }
+
+
+def _card_use(i, card, minute, amount, merchant=5, ttype="purchase"):
+    ts = dt.datetime(2025, 3, 1, 9, 0) + dt.timedelta(minutes=minute)
+    return (i, card, merchant, ts, ttype, Decimal(amount))
+
+
+def _deliver(spark, feed, name, table, rows):
+    spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(os.path.join(feed, name))
+
+
+def test_card_streams_follow_several_deliveries(spark):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    # Made-up card uses: the third use of card 1 within ten minutes arrives later, with a re-sent copy.
+    _deliver(spark, feed, "merchants.parquet", "merchants", [(5, "Made-up Cafe", "food", "Pune", "MH")])
+    first = [_card_use(1, 1, 0, "10.00"), _card_use(2, 1, 2, "2.50"), _card_use(3, 2, 1, "4.00", merchant=None)]
+    _deliver(spark, feed, "card_transactions.parquet", "card_transactions", first)
+    assert streams.card_txn_stream_ingest(spark, feed).count() == 3
+    assert streams.streaming_card_velocity_alerts(spark, feed).count() == 0
+    spend = {r.category: tuple(r)[2:] for r in streams.streaming_category_daily_card_spend(spark, feed).collect()}
+    assert spend == {"food": (2, Decimal("12.50"), 0, Decimal("0.00")), None: (1, Decimal("4.00"), 0, Decimal("0.00"))}
+
+    later = [first[0], _card_use(4, 1, 4, "1.00", ttype="refund")]
+    _deliver(spark, feed, "card_transactions.parquet.2", "card_transactions", later)
+    for _ in range(2):  # a run with nothing new changes nothing
+        assert streams.card_txn_stream_ingest(spark, feed).count() == 4
+        alerts = {tuple(r) for r in streams.streaming_card_velocity_alerts(spark, feed).collect()}
+        assert alerts == {(1, start, start + dt.timedelta(minutes=10), 3, Decimal("13.50"))
+                          for start in (dt.datetime(2025, 3, 1, 8, 55), dt.datetime(2025, 3, 1, 9, 0))}
+        spend = {r.category: tuple(r)[2:] for r in streams.streaming_category_daily_card_spend(spark, feed).collect()}
+        assert spend["food"] == (2, Decimal("12.50"), 1, Decimal("1.00"))
