@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_mixture, personal_data, source_mixing, token_encoding
-from ledgerlens.llm.jobs import LINK_PERCENT, MOST_COPIES, SOURCE_WEIGHTS, table, tokenizer_path
+from ledgerlens.llm.jobs import MOST_COPIES, SOURCE_WEIGHTS, table, tokenizer_path
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.session import ensure_checkpoint_dir, job_folder
 
 #: Tables of document keys are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_KEYS = 1_000_000
+#: Documents that share this part of their word shingles are copies, of which one stays.
+COPY_PERCENT = 80
 
 
 def _few(keys: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Of rows that repeat an id one stays; rows without an id all stay.
     """
     ensure_checkpoint_dir(spark)
-    groups = near_duplicates(docs, LINK_PERCENT).checkpoint()
+    groups = near_duplicates(docs, COPY_PERCENT).checkpoint()
     others = groups.where("component_id != doc_id").select("doc_id").distinct()
     kept = docs.join(_few(others), "doc_id", "left_anti").select(*docs.columns)
     if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():

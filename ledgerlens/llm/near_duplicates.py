@@ -4,14 +4,15 @@
 2. A node's signature holds the low bits of its minimum shingle hash under each
    of ``SLOTS`` hash functions.  Two signatures differ in a slot about as often
    as the sets differ.
-3. Multi-index Hamming join: if two signatures differ in at most ``DISTANCE``
-   slots, then one of their ``CHUNKS`` chunks has at most one difference.  Every
+3. Multi-index Hamming join: if two signatures of ``n`` chunks differ in fewer
+   than ``2 * n`` slots, then one of the chunks has at most one difference.  Every
    chunk is indexed once for each slot left out, so all such pairs meet.
 4. Nodes connected by close signatures make a family.  Within each family the
    links are decided on the full shingle sets; linked nodes make a group.
 
-At the threshold of 0.85 a pair's signatures differ in 4.8 of 32 slots on
-average, and in more than 13 with a probability near 1 in 10,000.
+The number of chunks follows from the threshold: at 0.85 a pair's signatures
+differ in 4.8 of 32 slots on average, and in more than the 13 that 7 chunks allow
+with a probability near 1 in 10,000; 0.8 takes 8 chunks.
 
 Defined results: a text with fewer words than a shingle has one shingle of them
 all; a null, empty or blank text has none and stands alone; repeated rows are
@@ -21,6 +22,7 @@ in one group; rows without a key belong to their text's group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,10 @@ from ledgerlens.llm.textbytes import steps, utf8
 from ledgerlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
-#: Slots of a signature, chunks they are split into, and slots in which a close pair may differ.
-SLOTS, CHUNKS, DISTANCE = 32, 7, 13
+#: Slots of a signature.
+SLOTS = 32
+#: Share of the pairs at the threshold whose signatures may differ in too many slots to meet.
+MISSED = 2e-4
 #: Rows of a group in one block: of signatures, and of shingle sets.
 SIGNATURE_BLOCK, SET_BLOCK = 16384, 512
 #: Documents looked up by a broadcast of their keys at most; more are looked up by a join.
@@ -83,7 +87,15 @@ def summaries(text: Column) -> Column:
     return summarise(text)
 
 
-def index_rows(nodes: DataFrame) -> DataFrame:
+def chunks_for(percent: int) -> int:
+    """The fewest chunks with which pairs that share ``percent`` per cent meet, but for a share of ``MISSED``."""
+    same, chunks = percent / 100, 1
+    while sum(comb(SLOTS, k) * (1 - same) ** k * same ** (SLOTS - k) for k in range(2 * chunks, SLOTS + 1)) > MISSED:
+        chunks += 1
+    return chunks
+
+
+def index_rows(nodes: DataFrame, chunks: int) -> DataFrame:
     """Each node once for every chunk and slot left out: ``group`` hashes the other slots of the chunk.
 
     ``slots`` keeps 8 bits of every slot, enough to drop most pairs that are not close.
@@ -94,7 +106,7 @@ def index_rows(nodes: DataFrame) -> DataFrame:
             node = batch.column("node").to_numpy()
             slots = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(len(node), SLOTS)
             short = pa.array([row.tobytes() for row in slots.astype(np.uint8)], pa.binary())
-            for number, chunk in enumerate(np.array_split(np.arange(SLOTS), CHUNKS)):
+            for number, chunk in enumerate(np.array_split(np.arange(SLOTS), chunks)):
                 for out in chunk:
                     key = np.full(len(node), number * SLOTS + out + 1, np.uint64)
                     for slot in chunk[chunk != out]:
@@ -110,8 +122,8 @@ def _link_batch(node: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) ->
     return pa.RecordBatch.from_arrays([pa.array(node[a.astype(np.int64)]), pa.array(node[b.astype(np.int64)])], ["src", "dst"])
 
 
-def close_signatures(index: DataFrame) -> DataFrame:
-    """Links that connect all nodes whose signatures are close."""
+def close_signatures(index: DataFrame, distance: int) -> DataFrame:
+    """Links that connect all nodes whose signatures differ in at most ``distance`` slots."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, starts in whole_groups(batches):
@@ -120,13 +132,13 @@ def close_signatures(index: DataFrame) -> DataFrame:
                 continue
             slots = np.frombuffer(b"".join(batch.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
             heads = np.repeat(starts, sizes)
-            close = (slots != slots[heads]).sum(axis=1) <= DISTANCE
+            close = (slots != slots[heads]).sum(axis=1) <= distance
             rows = np.arange(len(slots))
             star = close & (rows != heads)
             pairs = [(heads[star], rows[star])]
             for k in np.flatnonzero((np.add.reduceat(~close, starts) > 0) & (sizes > 2)):
                 own = slots[starts[k]:starts[k] + sizes[k]]
-                found = spanning_pairs(len(own), lambda i: (own != own[i]).sum(axis=1) <= DISTANCE)
+                found = spanning_pairs(len(own), lambda i: (own != own[i]).sum(axis=1) <= distance)
                 if found:
                     pairs.append(tuple(np.array(found).T + starts[k]))
             yield _link_batch(batch.column("node").to_numpy(), pairs)
@@ -187,7 +199,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     nodes = (every.where("n > 0 and key is not null").groupBy("h1", "h2")
              .agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    families = connected_components(close_signatures(index_rows(nodes))).withColumnRenamed("label", "group")
+    chunks = chunks_for(percent)
+    close = close_signatures(index_rows(nodes, chunks), 2 * chunks - 1)
+    families = connected_components(close).withColumnRenamed("label", "group")
 
     # The texts of nodes in a family; a key that stands for several texts brings the one that fits.
     wanted = nodes.select("key", "h1", "h2", "node").join(families, "node").checkpoint()

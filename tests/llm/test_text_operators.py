@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import language_mixture, personal_data, source_mixing, token_encoding
-from ledgerlens.llm.near_duplicates import near_duplicates
+from ledgerlens.llm.near_duplicates import chunks_for, close_signatures, index_rows, near_duplicates
 from ledgerlens.llm.repeated_passages import Suffixes, without_repeats
 
 SCHEMA = "doc_id bigint, text string, n string, h1 string"  # the last two clash with inner names
@@ -35,7 +36,7 @@ def copies_with_edits(seed, count):
     return rows
 
 
-def groups_by_brute_force(rows):
+def groups_by_brute_force(rows, percent=85):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for _, text in rows:
@@ -48,7 +49,7 @@ def groups_by_brute_force(rows):
         for i in range(len(rows)):
             for j in range(i):
                 both = len(sets[i] & sets[j])
-                if both and label[i] != label[j] and 100 * both >= 85 * len(sets[i] | sets[j]):
+                if both and label[i] != label[j] and 100 * both >= percent * len(sets[i] | sets[j]):
                     label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
                     changed = True
     keys = {}
@@ -63,6 +64,24 @@ def test_near_duplicates_match_all_pairs(spark):
     got = near_duplicates(made(spark, rows)).collect()
     assert sorted((tuple(r) for r in got), key=repr) == groups_by_brute_force(rows)
     assert near_duplicates(made(spark, [])).count() == 0
+    got = near_duplicates(made(spark, rows), 80).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == groups_by_brute_force(rows, 80)
+
+
+def test_signatures_of_a_lower_threshold_may_differ_more(spark):
+    signature = lambda changed: np.where(np.isin(np.arange(32), changed), 1, 0).astype(np.uint16).tobytes()
+    spread = [i for i in range(32) if i % 2][:15]
+    nodes = spark.createDataFrame([(1, signature([])), (2, signature(spread))], "node bigint, signature binary")
+    linked = lambda n: close_signatures(index_rows(nodes, n), 2 * n - 1).count()
+    assert [linked(chunks_for(percent)) for percent in (85, 80)] == [0, 1]
+
+
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(220)]
+    edited = lambda n: " ".join("new" if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(words))
+    docs = made(spark, [(1, edited(0)), (2, edited(4)), (3, edited(10))])  # 100, 83 and 62 per cent of the first
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
 
 
 def test_repeated_passages_match_all_windows(spark):
