@@ -135,9 +135,10 @@ def identify(data: np.ndarray, ends: np.ndarray, model: LanguageModel) -> tuple[
     best = np.full(len(sizes), -np.inf)
     chosen, share = np.zeros_like(weight, bool), weight.copy()
     for k in range(1, count + 1):
-        among = rank < k
-        if k > 1 and (weight[rank == k - 1] < 1e-3).all():
+        # No log-likelihood is above 0, so from here on no text's set can get better.
+        if (-PENALTY * k * np.log(parts + 1) < best).all():
             break
+        among = rank < k
         own = np.where(among, weight + 1e-12, 0)
         own, likelihood = _mixture(seen, own / own.sum(axis=1, keepdims=True), firsts, of, 2 if k > 1 else 0)
         score = likelihood - PENALTY * k * np.log(parts + 1)

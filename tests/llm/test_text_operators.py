@@ -166,6 +166,18 @@ def test_languages_of_held_out_texts(spark):
     assert docs.select(language_mixture.language_of(F.col("text"), nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_languages_do_not_depend_on_other_texts(spark):
+    words = {"aa": "kala mora tika sola ", "bb": "schrun pfelt grosch zwarn "}
+    labelled = spark.createDataFrame([(t * 30, x) for x, t in words.items()], "text string, lang string")
+    model = language_mixture.fit(labelled)
+    long = words["aa"] * 8000 + words["bb"] * 4  # a share below 1 in 1000
+    found = lambda texts: [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(
+        language_mixture.language_of(F.col("text"), model)).collect()]
+    alone, among = found([long])[0], found([long, words["aa"] * 40 + words["bb"] * 40])[0]
+    assert alone == among
+    assert (alone["lang"], alone["languages"]) == ("aa", ["aa", "bb"])
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, "w " * draw.randint(0, 60), s) for i, s in enumerate(["a"] * 300 + ["b"] * 200 + [None] * 100 + ["c"] * 10)]
