@@ -17,13 +17,13 @@ nothing is rejected; repeated rows are judged alike.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
 
-#: Path segments with a level of their own in the tree; those after them are one wildcard.
-LEVELS = 4
 #: A literal segment is in this share of its parent's addresses and in so many of them at least.
 LITERAL_SHARE, LITERAL_COUNT = 0.02, 5
 #: Labels that the parent's purity counts for.
@@ -56,18 +56,15 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _next_level(urls: DataFrame, level: int) -> DataFrame:
-    """``urls`` with ``template`` and ``purity`` moved on by one path segment."""
-    segment = (F.element_at(F.col("segments"), level) if level <= LEVELS
-               else F.array_join(F.slice("segments", level, 1 << 20), "/"))
-    urls = urls.withColumn("segment", F.when(F.size("segments") >= level, segment))
-    has = urls.where("segment is not null")
-    counts = has.groupBy("host", "template", "segment").agg(
+    """``urls``, all with a segment at ``level``, with ``template`` and ``purity`` moved on by it."""
+    urls = urls.withColumn("segment", F.element_at("segments", level))
+    counts = urls.groupBy("host", "template", "segment").agg(
         F.sum("n").alias("n"), F.sum("labels").alias("labels"), F.sum("good").alias("good"),
         F.first("purity").alias("parent"))
     totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-    literal = (F.col("n") >= F.col("total") * LITERAL_SHARE) & (F.col("n") >= LITERAL_COUNT) & F.lit(level <= LEVELS)
+    literal = (F.col("n") >= F.col("total") * LITERAL_SHARE) & (F.col("n") >= LITERAL_COUNT)
     named = counts.join(totals, ["host", "template"]).withColumn(
-        "branch", F.when(literal, F.col("segment")).otherwise(F.lit("*" if level <= LEVELS else "**")))
+        "branch", F.when(literal, F.col("segment")).otherwise(F.lit("*")))
     rate, parent = F.col("good") / F.col("labels"), F.col("parent")
     # With a purity of 0 or 1 the parent has no spread of its own; one more label each way gives it some.
     spread = (parent * SMOOTHING + 1) / (SMOOTHING + 2)
@@ -78,9 +75,9 @@ def _next_level(urls: DataFrame, level: int) -> DataFrame:
         "host", "template", "branch", F.when((F.col("labels") == 0) | alike, parent).otherwise(own).alias("now"))
     steps = (named.select("host", "template", "segment", "branch")
              .join(branches, ["host", "template", "branch"]))
-    return (urls.join(steps, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "branch"), F.lit(""))))
-            .withColumn("purity", F.coalesce("now", "purity")).drop("segment", "branch", "now").checkpoint())
+    return (urls.join(steps, ["host", "template", "segment"])
+            .withColumn("template", F.concat("template", F.lit("/"), "branch"))
+            .withColumn("purity", F.col("now")).drop("segment", "branch", "now").checkpoint())
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:
@@ -99,9 +96,12 @@ def learn_templates(urls: DataFrame) -> DataFrame:
     urls = urls.join(hosts, "host").select(
         "host", "path", "n", "labels", "good", "purity", F.lit("").alias("template"),
         F.filter(F.split("path", "/"), lambda s: s != "").alias("segments")).checkpoint()
-    for level in range(1, LEVELS + 2):
-        urls = _next_level(urls, level)
-    return urls.select("host", "path", "template", "purity")
+    level, ended = 0, [urls.where(F.size("segments") == 0)]
+    while not (longer := urls.where(F.size("segments") > level)).isEmpty():
+        level += 1
+        urls = _next_level(longer, level)
+        ended.append(urls.where(F.size("segments") == level))
+    return reduce(DataFrame.unionByName, ended).select("host", "path", "template", "purity")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url") -> DataFrame:

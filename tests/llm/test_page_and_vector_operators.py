@@ -26,6 +26,16 @@ def test_rules_and_templates(spark):
     assert url_templates.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_templates_differ_at_any_depth(spark):
+    deep = "example.com/a/b/c/d/e/"
+    urls = [(100 * k + i, f"http://{deep}{kind}/{i}") for k, kind in enumerate(["ads", "books"]) for i in range(40)]
+    pages = spark.createDataFrame(urls, "page_id bigint, url string")
+    judged = url_templates.judge_urls(pages, {deep + "ads/1": "block", deep + "books/1": "allow"})
+    got = {r["page_id"]: (r["template"], r["verdict"]) for r in judged.collect()}
+    assert len(got) == len(urls)
+    assert (got[2], got[102]) == (("/a/b/c/d/e/ads/*", "block"), ("/a/b/c/d/e/books/*", "allow"))
+
+
 def test_archives_round_trip(spark):
     html = ["<p>one</p>", "", None, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "<p>one</p>", "x" * 300_000]
     pages = spark.createDataFrame([(9 - i, None if i == 3 else f"http://a.example/{i} b", h) for i, h in enumerate(html)],
