@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlens.llm.textbytes import steps, utf8
+from ledgerlens.llm.textbytes import STEP_BYTES, pieces, steps, utf8
 
 UNKNOWN = "und"
 #: Trigrams are hashed to this many values; the model has so many numbers per language.
@@ -70,9 +70,9 @@ def gram_counts(labelled: DataFrame, text: str, lang: str) -> DataFrame:
             langs = batch.column(1).dictionary_encode()
             data, ends = utf8(batch.column(0))
             of_row = np.asarray(langs.indices)
-            for first, last in steps(ends):
-                own = ends[first:last + 1]
-                codes = gram_codes(data[own[0]:own[-1]], own - own[0])
+            for first, last, start, end in pieces(ends, 3):
+                own = np.clip(ends[first:last + 1], start, end)
+                codes = gram_codes(data[start:end], own - start)
                 of_byte = np.repeat(of_row[first:last], np.diff(own))
                 for k in np.unique(of_row[first:last]):
                     n = np.bincount(codes[of_byte == k], minlength=GRAMS + 1)[:GRAMS]
@@ -126,8 +126,16 @@ def identify(data: np.ndarray, ends: np.ndarray, model: LanguageModel) -> tuple[
     firsts = np.concatenate([[0], np.cumsum(parts)[:-1]])
     of = np.repeat(np.arange(len(sizes)), parts)
     starts = ends[of] + (np.arange(len(of)) - firsts[of]) * STRETCH
-    codes = gram_codes(data, ends)
-    logs = np.stack([np.add.reduceat(row[codes], starts, dtype=np.float64) for row in model.table], axis=1)
+    logs = np.empty((len(starts), len(model.languages)))
+    at, bounds = 0, np.append(starts, len(data))
+    while at < len(starts):
+        until = max(at + 1, int(np.searchsorted(bounds, bounds[at] + STEP_BYTES, "right")) - 1)
+        begin, end = bounds[at], bounds[until]
+        seen_to = min(end + 2, len(data))
+        codes = gram_codes(data[begin:seen_to], np.unique(np.clip(ends, begin, seen_to)) - begin)[:end - begin]
+        for k, row in enumerate(model.table):
+            logs[at:until, k] = np.add.reduceat(row[codes], starts[at:until] - begin, dtype=np.float64)
+        at = until
     seen = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -600))
     count = len(model.languages)
     weight, _ = _mixture(seen, np.full((len(sizes), count), 1 / count), firsts, of, EM_STEPS)

@@ -32,8 +32,8 @@ from pyspark.sql.functions import arrow_udf
 
 from ledgerlens.functions.graph import connected_components
 from ledgerlens.llm.group_links import meet, spanning_pairs, whole_groups
-from ledgerlens.llm.shingles import mixed, shingle_sets
-from ledgerlens.llm.textbytes import steps, utf8
+from ledgerlens.llm.shingles import long_text_set, mixed, shingle_sets
+from ledgerlens.llm.textbytes import STEP_BYTES, steps, utf8
 from ledgerlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -55,7 +55,11 @@ def _sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, ends = utf8(texts)
     for first, last in steps(ends):
         own = ends[first:last + 1]
-        yield shingle_sets(data[own[0]:own[-1]], own - own[0], SHINGLE_WORDS)
+        if own[-1] - own[0] > STEP_BYTES:
+            found = long_text_set(data[own[0]:own[-1]], SHINGLE_WORDS, STEP_BYTES)
+            yield found, np.array([0, len(found)])
+        else:
+            yield shingle_sets(data[own[0]:own[-1]], own - own[0], SHINGLE_WORDS)
 
 
 def summaries(text: Column) -> Column:
@@ -131,6 +135,7 @@ def close_signatures(index: DataFrame, distance: int) -> DataFrame:
             if (sizes == 1).all():
                 continue
             slots = np.frombuffer(b"".join(batch.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+            side = batch.column("side").to_numpy()
             heads = np.repeat(starts, sizes)
             close = (slots != slots[heads]).sum(axis=1) <= distance
             rows = np.arange(len(slots))
@@ -138,7 +143,8 @@ def close_signatures(index: DataFrame, distance: int) -> DataFrame:
             pairs = [(heads[star], rows[star])]
             for k in np.flatnonzero((np.add.reduceat(~close, starts) > 0) & (sizes > 2)):
                 own = slots[starts[k]:starts[k] + sizes[k]]
-                found = spanning_pairs(len(own), lambda i: (own != own[i]).sum(axis=1) <= distance)
+                found = spanning_pairs(len(own), lambda i: (own != own[i]).sum(axis=1) <= distance,
+                                       side[starts[k]:starts[k] + sizes[k]])
                 if found:
                     pairs.append(tuple(np.array(found).T + starts[k]))
             yield _link_batch(batch.column("node").to_numpy(), pairs)
@@ -152,7 +158,7 @@ def similar_sets(members: DataFrame, percent: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, starts in whole_groups(batches):
             stops = np.append(starts, batch.num_rows)
-            pairs = []
+            side, pairs = batch.column("side").to_numpy(), []
             for start, stop in zip(stops[:-1], stops[1:]):
                 sets = batch.column("shingles").slice(start, stop - start)
                 begins = np.asarray(sets.offsets).astype(np.int64)
@@ -168,7 +174,7 @@ def similar_sets(members: DataFrame, percent: int) -> DataFrame:
                     has[own] = False
                     return 100 * shared >= percent * (sizes + sizes[i] - shared)
 
-                if stop - start > 1 and (found := spanning_pairs(int(stop - start), near)):
+                if stop - start > 1 and (found := spanning_pairs(int(stop - start), near, side[start:stop])):
                     pairs.append(tuple(np.array(found).T + start))
             yield _link_batch(batch.column("node").to_numpy(), pairs)
 

@@ -32,13 +32,13 @@ from pyspark.sql.functions import arrow_udf
 
 from ledgerlens.llm.group_links import meet, whole_groups
 from ledgerlens.llm.shingles import mixed, powers
-from ledgerlens.llm.textbytes import steps, utf8, window_hashes
+from ledgerlens.llm.textbytes import pieces, utf8, window_hashes
 from ledgerlens.session import ensure_checkpoint_dir
 
 #: An anchor is a gram of 2 ** GRAM_DOUBLINGS bytes.
 GRAM_DOUBLINGS = 5
-#: Runs of one group in a block.
-BLOCK = 8192
+#: Runs of one group in a block, and runs of small groups whose suffixes are sorted at once.
+BLOCK, SORTED_AT_ONCE = 4096, 2048
 #: Suffixes compared, and bytes checked, in one vectorised step.
 COMPARED_AT_ONCE, CHECKED_AT_ONCE = 1 << 15, 1 << 22
 #: Texts looked up by a broadcast table of their marks at most; more are looked up by a join.
@@ -92,9 +92,10 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ends = utf8(batch.column("text"))
-            for first, last in steps(ends):
-                own = ends[first:last + 1] - ends[first]
-                data = texts[ends[first]:ends[last]]
+            # A long text comes in pieces; a run that a piece cuts in two is found as two runs.
+            for first, last, start, end in pieces(ends, length):
+                own = np.clip(ends[first:last + 1], start, end) - start
+                data = texts[start:end]
                 at = anchors(data, length)
                 if not len(at):
                     continue
@@ -114,7 +115,7 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
                 keys = [pa.array(hashes.of(np.where(has, a, 0), np.where(has, b, 0)).view(np.int64), mask=~has)
                         for has, a, b in ((after, mid, mid + half), (before, mid - half, mid))]
                 rows = pa.array(text + first)
-                place = lambda x: pa.array((x - own[text]).astype(np.int32))
+                place = lambda x: pa.array((x + start - ends[first + text]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(rows), batch.column("print").take(rows), place(low), place(high), place(mid),
                      pa.array(whole.view(np.int64)), pa.array(check.view(np.int64)), *keys],
@@ -234,7 +235,7 @@ def sort_suffixes(contexts: DataFrame, length: int) -> DataFrame:
     """``key``, ``print``, ``low`` and ``high`` of suffixes that equal another of their group over ``length`` bytes."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in whole_groups(batches):
+        for batch, starts in whole_groups(batches, SORTED_AT_ONCE):
             data, ends = utf8(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string()))
             counts = np.diff(ends) - length + 1
             row = np.repeat(np.arange(len(counts)), counts)

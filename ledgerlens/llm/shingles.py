@@ -30,8 +30,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of the texts in ``data``, and where each text's words begin."""
+def _word_sums(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts in ``data`` a polynomial in its bytes, its start and its end."""
     blank = SPACE[data]
     first = ~blank
     first[1:] &= blank[:-1]
@@ -44,7 +44,41 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[:-1], out=sums[1:])
-    return mixed((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, ends)
+    return (sums[stops] - sums[starts]) * down[starts], starts, stops
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of the texts in ``data``, and where each text's words begin."""
+    sums, starts, _ = _word_sums(data, ends)
+    return mixed(sums), np.searchsorted(starts, ends)
+
+
+def long_text_words(data: np.ndarray, size: int) -> np.ndarray:
+    """The word hashes of one text, taken ``size`` bytes at a time; words may span several pieces."""
+    parts, held, length = [], np.zeros(0, np.uint64), 0
+    for start in range(0, len(data), size):
+        piece = data[start:start + size]
+        sums, starts, stops = _word_sums(piece, np.array([0, len(piece)]))
+        before = 0
+        if len(held) and len(sums) and starts[0] == 0:
+            before = length
+            sums[:1] = held + sums[:1] * np.uint64(pow(_BASE, length, 1 << 64))
+        else:
+            parts.append(held)
+        open_ = int(len(sums) > 0 and stops[-1] == len(piece))
+        held = sums[len(sums) - open_:]
+        length = int(stops[-1] - starts[-1]) + (before if len(sums) == 1 else 0) if open_ else 0
+        parts.append(sums[:len(sums) - open_])
+    return mixed(np.concatenate([*parts, held]))
+
+
+def long_text_set(data: np.ndarray, words: int, size: int) -> np.ndarray:
+    """The distinct shingles of one text, as ``shingle_sets`` gives them, in steps of ``size`` bytes and words."""
+    hashes = long_text_words(data, size)
+    parts = [sets_of_hashes(part, np.array([0, len(part)]), words)[0]
+             for k in range(0, max(1, len(hashes) - words + 1), size)
+             for part in [hashes[k:k + size + words - 1]]]
+    return np.unique(np.concatenate(parts))
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +86,11 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int) -> tuple[np.nda
 
     A text with fewer than ``words`` words has one shingle of all of them; one without words has none.
     """
-    hashes, begins = word_hashes(data, ends)
+    return sets_of_hashes(*word_hashes(data, ends), words)
+
+
+def sets_of_hashes(hashes: np.ndarray, begins: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of texts given by their words' hashes."""
     counts = np.diff(begins)
     sizes = np.where(counts >= words, counts - words + 1, (counts > 0).astype(np.int64))
     of = np.repeat(np.arange(len(counts)), sizes)

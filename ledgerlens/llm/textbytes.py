@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes handled by one vectorised step; longer texts form a step of their own.
-STEP_BYTES = 4 << 20
+#: Bytes handled by one vectorised step; it makes several 8-byte numbers for each.
+STEP_BYTES = 1 << 20
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +30,21 @@ def steps(ends: np.ndarray, size: int = STEP_BYTES) -> Iterator[tuple[int, int]]
         first = last
 
 
+def pieces(ends: np.ndarray, reach: int, size: int = STEP_BYTES) -> Iterator[tuple[int, int, int, int]]:
+    """Ranges of texts as in ``steps``, each with the bytes to look at, so that no step is much longer than ``size``.
+
+    A text longer than that comes in several pieces, which overlap so that every window
+    of ``reach`` bytes lies in exactly one of them.
+    """
+    for first, last in steps(ends, size):
+        begin, end = int(ends[first]), int(ends[last])
+        if end - begin <= size:
+            yield first, last, begin, end
+            continue
+        for start in range(begin, max(begin + 1, end - reach + 1), size):
+            yield first, last, start, min(end, start + size + reach - 1)
+
+
 def window_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
     """A 64-bit hash of every window of ``2 ** doublings`` bytes, each from two halves."""
     seed = np.random.default_rng(20).integers(1, 1 << 63, 256 + doublings, np.uint64) | np.uint64(1)

@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.llm.textbytes import steps, utf8, window_hashes
+from ledgerlens.llm.textbytes import pieces, steps, utf8, window_hashes
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,11 +107,12 @@ def load(path: str) -> ByteBpe:
 def encode_texts(texts: pa.Array, bpe: ByteBpe) -> pa.Array:
     """The token ids of each text as a list array."""
     data, ends = utf8(texts)
-    pieces, counts = [], np.zeros(len(texts) + 1, np.int64)
+    parts, counts = [], np.zeros(len(texts) + 1, np.int64)
     for first, last in steps(ends):
         block = data[ends[first]:ends[last]]
-        hashes = window_hashes(block, 5)
-        cuts = np.flatnonzero((hashes & np.uint64((1 << CUT_BITS) - 1)) == 0) + 32
+        cuts = np.concatenate([
+            start + np.flatnonzero((window_hashes(block[start:end], 5) & np.uint64((1 << CUT_BITS) - 1)) == 0) + 32
+            for _, _, start, end in pieces(np.array([0, len(block)]), 32)])
         cuts = cuts[(cuts < len(block))]
         cuts = cuts[(block[cuts] & 0xC0) != 0x80]  # never inside a character
         raw, base = block.tobytes(), int(ends[first])
@@ -119,9 +120,9 @@ def encode_texts(texts: pa.Array, bpe: ByteBpe) -> pa.Array:
             start, end = int(ends[row]) - base, int(ends[row + 1]) - base
             own = cuts[np.searchsorted(cuts, start + 32, "left"):np.searchsorted(cuts, end, "left")]
             found = bpe.encode(raw[start:end], (own - start).tolist()) if end > start else []
-            pieces += found
+            parts += found
             counts[row + 1] = sum(map(len, found))
-    ids = np.concatenate(pieces).astype(np.int32) if pieces else np.zeros(0, np.int32)
+    ids = np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
     return pa.LargeListArray.from_arrays(pa.array(np.cumsum(counts)), pa.array(ids)).cast(pa.list_(pa.int32()))
 
 
