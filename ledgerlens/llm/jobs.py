@@ -64,8 +64,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ids = token_encoding.with_token_ids(docs, tokenizer_path()).drop("text")
-    both = token_encoding.with_decoded_text(ids, tokenizer_path())
+    both = token_encoding.with_token_ids(docs, tokenizer_path(), decoded="decoded")
     return both.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

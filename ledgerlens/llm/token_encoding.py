@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -137,26 +137,40 @@ def decode_ids(ids: pa.Array, bpe: ByteBpe) -> pa.Array:
     return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])], pa.string())
 
 
-def _added(df: DataFrame, source: str, name: str, kind, make) -> DataFrame:
-    """``df`` with column ``name`` made from column ``source``; a column of that name is replaced."""
-    kept = [c for c in df.columns if c != name]
-    schema = StructType([df.schema[c] for c in kept] + [StructField(name, kind)])
+def _added(df: DataFrame, source: str, added: list[StructField], make: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with columns made from column ``source``; columns of the same names are replaced."""
+    names = [f.name for f in added]
+    kept = [c for c in df.columns if c not in names]
+    schema = StructType([df.schema[c] for c in kept] + added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                columns = [part.column(c) for c in kept] + [make(part.column(source))]
-                yield pa.RecordBatch.from_arrays(columns, [*kept, name])
+                columns = [part.column(c) for c in kept] + make(part.column(source))
+                yield pa.RecordBatch.from_arrays(columns, [*kept, *names])
 
     return df.mapInArrow(run, schema)
 
 
-def with_token_ids(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of ``text``; ``tokenizer`` is the path of a byte-level BPE file."""
-    return _added(docs, text, name, ArrayType(IntegerType()), lambda column: encode_texts(column, load(tokenizer)))
+def with_token_ids(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "token_ids",
+                   decoded: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of ``text``; ``tokenizer`` is the path of a byte-level BPE file.
+
+    ``decoded`` names a further column for the text that these ids stand for, so that
+    a round trip takes one pass.
+    """
+    added = [StructField(name, ArrayType(IntegerType()))]
+    if decoded is None:
+        return _added(docs, text, added, lambda column: [encode_texts(column, load(tokenizer))])
+
+    def both(column: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(column, load(tokenizer))
+        return [ids, decode_ids(ids, load(tokenizer))]
+
+    return _added(docs, text, [*added, StructField(decoded, StringType())], both)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``docs`` with the text that the token ids stand for."""
-    return _added(docs, ids, name, StringType(), lambda column: decode_ids(column, load(tokenizer)))
+    return _added(docs, ids, [StructField(name, StringType())], lambda column: [decode_ids(column, load(tokenizer))])
