@@ -65,10 +65,9 @@ def in_target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their token ids, and whether these decode to the text."""
-    encoded = token_encoding.with_token_ids(docs, tokenizer_path())
-    decoded = token_encoding.with_decoded_text(encoded, tokenizer_path())
-    return decoded.select(*docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"),
+    """Documents with their token ids, and whether these decode to the text; null and empty texts have none."""
+    encoded = token_encoding.with_token_ids(docs, tokenizer_path(), decoded="decoded")
+    return encoded.select(*docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("decodes"))
 
 
