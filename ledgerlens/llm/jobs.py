@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (embedding_links, inner_products, language_mixture, near_duplicates, personal_data,
-                            source_mixing, token_encoding, url_templates, web_archives)
+from ledgerlens.llm import (embedding_links, embedding_whitening, inner_products, language_mixture, near_duplicates,
+                            personal_data, source_mixing, token_encoding, url_templates, web_archives, word_encoding)
+from ledgerlens.llm import periodic_runs as periods
 from ledgerlens.llm import repeated_passages as repeats
 from ledgerlens.session import job_folder
 
@@ -22,6 +23,10 @@ MOST_COPIES = 3
 LINK_COSINE = 0.9
 PASSAGE_BYTES = 400
 LINK_PERCENT = 85
+#: A run of repeated words has at least so many words and periods.
+RUN_WORDS, RUN_PERIODS = 24, 3
+#: Embeddings are whitened as whole multiples of 1 / 256, along this many components.
+STEPS_PER_UNIT, COMPONENTS = 256, 4
 #: Verdicts on hosts (with their subdomains) and paths that are settled by hand.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
@@ -116,3 +121,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     cut = repeats.without_repeats(table(spark, folder, "documents"), PASSAGE_BYTES)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the strongest one, and digests of all and of the text without them."""
+    found = periods.periodic_runs(docs, RUN_WORDS, RUN_PERIODS)
+    strength = lambda r: F.struct((-r["length"] / r["period"]).alias("falling"), r["start"], r["period"], r["length"])
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (found.withColumn("best", F.array_min(F.transform("runs", strength)))
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, encoded word by word, with digests of its ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = word_encoding.with_word_ids(table(spark, folder, "documents"), ranks)
+    return word_encoding.with_decoded_bytes(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the leading principal components, and how much of the variance these explain."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rows = table(spark, folder, "embeddings").where(F.forall("embedding", finite))
+    whole = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(STEPS_PER_UNIT * x.cast("double"))).alias("vector"))
+    model = embedding_whitening.fit_whitening(whole, COMPONENTS)
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.values]).cast("array<double>")
+    return embedding_whitening.whitened(whole, model).select(
+        "vec_id", "component", F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
