@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from ledgerlens.session import ensure_checkpoint_dir
 
-#: Vectors in one block of the table that is read for every product.
-BLOCK_ROWS = 4096
+#: Vectors in one block of the table that is read for every product, and in one of its partitions.
+BLOCK_ROWS, PARTITION_ROWS = 4096, 1 << 16
+#: Partitions whose sums go to the driver one by one; more are added up in tasks before.
+PARTS_AT_DRIVER = 64
 #: MINRES steps of a correction, and how far it need lower its residual.
 INNER_STEPS, INNER_DROP = 3, 1e-4
 #: The search restarts from its best vectors when it holds this many for each wanted one.
@@ -118,23 +121,31 @@ def _blocks(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(pack, "n bigint, block binary")
 
 
-def _summed(blocks: DataFrame, make: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str) -> np.ndarray:
-    """The sum over all blocks of what ``make`` returns for each; the driver receives that sum only."""
+def _added(parts: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
+    """The sum of all arrays that ``make`` finds in a partition, as one row for each partition."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for n, block in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = make(np.frombuffer(block.as_buffer(), np.int64).reshape(n, -1))
+            for part in make(batch):
                 total = part if total is None else total + part
         if total is not None:
-            total = total.ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
 
-    sums = blocks.mapInArrow(add, f"place bigint, part {kind}").groupBy("place").agg(F.sum("part").alias("total")).toArrow()
-    out = np.zeros(int(np.prod(shape)), np.int64 if kind == "bigint" else np.float64)
-    out[sums.column("place").to_numpy()] = sums.column("total").to_numpy()
-    return out.reshape(shape)
+    return parts.mapInArrow(add, "part binary")
+
+
+def _summed(blocks: DataFrame, make: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: type = np.float64) -> np.ndarray:
+    """The sum over all blocks of what ``make`` returns for each.
+
+    Many partitions' sums are added up in tasks first, so that the driver receives few.
+    """
+    sums = _added(blocks, lambda batch: (
+        make(np.frombuffer(block.as_buffer(), np.int64).reshape(n, -1)).astype(kind) for n, block in zip(batch.column(0).to_pylist(), batch.column(1))))
+    partitions = blocks.rdd.getNumPartitions()
+    if partitions > PARTS_AT_DRIVER:
+        sums = _added(sums.repartition(isqrt(partitions)), lambda batch: (np.frombuffer(x.as_buffer(), kind) for x in batch.column(0)))
+    return np.sum([np.frombuffer(row["part"], kind) for row in sums.collect()], axis=0).reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -166,17 +177,18 @@ def fit_whitening(vectors: DataFrame, components: int, vector: str = "vector") -
     width = usable.agg(F.max(F.size(vector))).first()[0] or 0
     if not width:
         return Whitening(0, np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)), 0.0, 0.0)
-    blocks = _blocks(usable.select(_filled(vector, width).alias("x")).distinct()).checkpoint()
-    count = blocks.agg(F.sum("n")).first()[0]
-    sums = _summed(blocks, lambda x: x.sum(axis=0), (width,), "bigint")
+    distinct = usable.select(_filled(vector, width).alias("x")).distinct().checkpoint()
+    count = distinct.count()
+    blocks = _blocks(distinct.coalesce(-(-count // PARTITION_ROWS))).checkpoint()
+    sums = _summed(blocks, lambda x: x.sum(axis=0), (width,), np.int64)
     mean = sums / count
-    total = float(_summed(blocks, lambda x: ((x - mean) ** 2).sum(axis=0), (width,), "double").sum() / count)
+    total = float(_summed(blocks, lambda x: ((x - mean) ** 2).sum(axis=0), (width,)).sum() / count)
 
     def product(v: np.ndarray) -> np.ndarray:
         def part(x: np.ndarray) -> np.ndarray:
             centred = x - mean
             return centred.T @ (centred @ v)
-        return _summed(blocks, part, v.shape, "double") / count
+        return _summed(blocks, part, v.shape) / count
 
     if not total:
         return Whitening(count, sums, np.zeros(0), np.zeros((width, 0)), 0.0, 0.0)

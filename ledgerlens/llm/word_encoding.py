@@ -3,11 +3,16 @@
 1. Every text is split into words (pre-tokens) by the tokenizer's pattern.  Texts of a
    few megabytes make a block: its distinct words, and for each position the number of
    the word there.
-2. The blocks' words are exploded with their numbers, and meet all over the corpus.  Each
-   distinct word is encoded once, and its ids are joined back to every block that has it.
+2. The blocks' words are dealt into buckets by their hash.  All blocks' words of a bucket
+   meet in one task, which encodes each distinct one once.  Their ids go back to the
+   blocks.
 3. A block's texts are put together again by position.  This moves a word once per block,
    however often it occurs, so that no common word fills a task.
 
+The texts are split once for their words and once for the positions, which costs less than
+storing both.  So ``docs`` must give the same rows in the same order twice, as stored tables
+do; a block that differs stops the job.
+
 Decoding looks every id up in the table of token bytes, whose size the vocabulary
 sets; each task holds it.
 
@@ -19,9 +24,10 @@ bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +36,18 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
+from ledgerlens.llm.shingles import mixed, powers
 from ledgerlens.llm.textbytes import steps, utf8
 from ledgerlens.llm.token_encoding import SPLIT
-from ledgerlens.session import job_folder
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 #: Texts of more characters are split into so many words at a time.
 LONG_TEXT, WORDS_AT_ONCE = 1 << 20, 1 << 16
+#: Distinct words whose ids a task keeps at most; beyond, it starts anew and encodes some again.
+KEPT_WORDS = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -78,72 +86,114 @@ def split_words(texts: pa.Array, pattern: regex.Pattern) -> tuple[pa.Array, np.n
     return pa.concat_arrays(parts), np.array(counts, np.int32)
 
 
-def word_blocks(docs: DataFrame, key: str, text: str, pattern: str) -> DataFrame:
-    """Blocks of texts as ``keys``, ``counts`` (words by text), ``words`` (distinct) and ``codes`` (a word's number, by position)."""
-    kind = docs.schema[key].dataType
+def packed(values: pa.Array) -> bytes:
+    """Strings or lists as compressed bytes."""
+    batch, sink = pa.record_batch([values], ["x"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch().column(0)
+
+
+def _buckets_of(words: pa.Array, buckets: int) -> np.ndarray:
+    """The bucket of each word, by a hash of its bytes."""
+    data, ends = utf8(words)
+    up, down = powers(len(data) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * up[:-1], dtype=np.uint64)])
+    return (mixed((sums[ends[1:]] - sums[ends[:-1]]) * down[ends[:-1]]) % np.uint64(buckets)).astype(np.int64)
+
+
+class WordBlock:
+    """The words of some texts: ``words`` by bucket, and ``codes``, the place there of the word at each position."""
 
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, texts: pa.Array, pattern: regex.Pattern, buckets: int):
+        found, self.counts = split_words(texts, pattern)
+        found = found.dictionary_encode()
+        bucket = _buckets_of(found.dictionary, buckets)
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.codes = place[np.asarray(found.indices)]
+        words, ends = found.dictionary.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1))
+        self.words = [packed(words.slice(a, b - a)) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        self.checks = np.array([crc32(x) for x in self.words], np.uint32)
+
+
+def _by_block(docs: DataFrame, pattern: str, buckets: int, columns: dict[str, DataType],
+              make: Callable[[pa.RecordBatch, WordBlock], list[pa.Array]]) -> DataFrame:
+    """One row per block with the columns that ``make`` returns, and the number of the ``block``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = regex.compile(pattern)
         for batch in batches:
             _, ends = utf8(batch.column(1))
             for first, last in steps(ends, BLOCK_BYTES):
                 part = batch.slice(first, last - first)
-                words, counts = split_words(part.column(1), compiled)
-                found = words.dictionary_encode()
-                codes = pa.compress(np.asarray(found.indices).astype(np.int32).tobytes(), "zstd", asbytes=True)
-                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                yield pa.RecordBatch.from_arrays(
-                    [one(part.column(0)), pa.array([counts.tobytes()]), one(found.dictionary), pa.array([codes]),
-                     pa.array([len(words)], pa.int32())], ["keys", "counts", "words", "codes", "size"])
+                yield pa.RecordBatch.from_arrays(make(part, WordBlock(part.column(1), compiled, buckets)), list(columns))
 
-    schema = StructType([StructField("keys", ArrayType(kind)), StructField("counts", BinaryType()),
-                         StructField("words", ArrayType(StringType())), StructField("codes", BinaryType()),
-                         StructField("size", IntegerType())])
-    return docs.select(key, text).mapInArrow(block, schema).withColumn("block", F.monotonically_increasing_id())
+    schema = StructType([StructField(name, kind) for name, kind in columns.items()])
+    return docs.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def encoded_words(words: DataFrame, table: bytes) -> DataFrame:
-    """``word`` and its ``ids``, for each distinct word once."""
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def encoded_buckets(words: DataFrame, table: bytes) -> DataFrame:
+    """``block``, ``bucket``, ``ids`` and ``check`` of each block's words; those of a bucket meet in one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known = _encoder(table), {}
         for batch in batches:
-            ids = [_encoder(table).encode_ordinary(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
+            ids, checks = [], []
+            for data in batch.column("words").to_pylist():
+                own = unpacked(data).to_pylist()
+                if len(known) > KEPT_WORDS:
+                    known.clear()
+                for word in own:
+                    if word not in known:
+                        known[word] = encoder.encode_ordinary(word)
+                ids.append(packed(pa.array([known[word] for word in own], pa.list_(pa.uint32()))))
+                checks.append(crc32(data))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(ids, pa.binary()), pa.array(checks, pa.int64())],
+                                             ["block", "bucket", "ids", "check"])
+
+    return words.repartition("bucket").mapInArrow(encode, "block bigint, bucket int, ids binary, check bigint")
 
 
 def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text",
                   pattern: str = SPLIT) -> DataFrame:
     """``key`` and ``token_ids`` of every row; ``ranks`` is the path of a file of tokens and their ranks."""
-    spark, table = docs.sparkSession, _read(ranks)
-    folder = job_folder(spark, "word_blocks", fresh=True)
-    word_blocks(docs, key, text, pattern).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    back = (words.join(encoded_words(words, table), "word").groupBy("block")
-            .agg(F.collect_list("place").alias("places"), F.collect_list("ids").alias("ids")))
+    table, kind = _read(ranks), docs.schema[key]
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(key, text)
+    words = _by_block(docs, pattern, buckets, {"words": ArrayType(BinaryType())},
+                      lambda _, block: [_one_list(pa.array(block.words, pa.binary()))])
+    back = (encoded_buckets(words.select("block", F.posexplode("words").alias("bucket", "words")), table)
+            .groupBy("block").agg(F.collect_list(F.struct("bucket", "ids", "check")).alias("found")))
+    places = _by_block(
+        docs, pattern, buckets, {"keys": ArrayType(kind.dataType), "counts": BinaryType(), "codes": BinaryType(), "checks": BinaryType()},
+        lambda rows, block: [_one_list(rows.column(0)), *(pa.array([x], pa.binary()) for x in (
+            block.counts.tobytes(), packed(pa.array(block.codes)), block.checks.tobytes()))])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name).slice(i, 1) for name in batch.schema.names}
-                counts = np.frombuffer(row["counts"][0].as_py(), np.int32)
-                size = row["size"][0].as_py()
-                codes = np.frombuffer(pa.decompress(row["codes"][0].as_py(), 4 * size, "zstd"), np.int32)
-                places = row["places"].flatten().to_numpy()
-                of_word = np.empty(len(places), np.int64)
-                of_word[places] = np.arange(len(places))
-                found = row["ids"].flatten().take(pa.array(of_word[codes]))
-                ends = np.asarray(found.offsets)[np.concatenate([[0], np.cumsum(counts)])]
-                ids = pa.ListArray.from_arrays(pa.array(ends - ends[0]), found.flatten())
-                yield pa.RecordBatch.from_arrays([row["keys"].flatten(), ids], [key, "token_ids"])
-
-    schema = StructType([docs.schema[key], StructField("token_ids", ArrayType(IntegerType()))])
-    whole = blocks.select("block", "keys", "counts", "codes", "size").join(back, "block", "left")
-    none = F.array().cast("array<int>")
-    return whole.select("keys", "counts", "codes", "size", F.coalesce("places", none).alias("places"),
-                        F.coalesce("ids", F.array().cast("array<array<int>>")).alias("ids")).mapInArrow(assemble, schema)
+                found = sorted(batch.column("found")[i].as_py() or [], key=lambda x: x["bucket"])
+                if [x["check"] for x in found] != np.frombuffer(batch.column("checks")[i].as_py(), np.uint32).tolist():
+                    raise ValueError("the texts changed between two readings; write them to a table first")
+                of_word = pa.concat_arrays([unpacked(x["ids"]) for x in found])
+                ids = of_word.take(unpacked(batch.column("codes")[i].as_py()))
+                counts = np.frombuffer(batch.column("counts")[i].as_py(), np.int32)
+                ends = np.asarray(ids.offsets)[np.concatenate([[0], np.cumsum(counts)])]
+                lists = pa.ListArray.from_arrays(pa.array(ends - ends[0]), ids.flatten().cast(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column("keys").slice(i, 1).flatten(), lists], [key, "token_ids"])
+
+    schema = StructType([kind, StructField("token_ids", ArrayType(IntegerType()))])
+    return places.join(back, "block", "left").mapInArrow(assemble, schema)
 
 
 def with_decoded_bytes(encoded: DataFrame, ranks: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
