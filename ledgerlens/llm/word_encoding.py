@@ -43,11 +43,11 @@ from ledgerlens.llm.textbytes import steps, utf8
 from ledgerlens.llm.token_encoding import SPLIT
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Texts of more characters are split into so many words at a time.
 LONG_TEXT, WORDS_AT_ONCE = 1 << 20, 1 << 16
-#: Distinct words whose ids a task keeps at most; beyond, it starts anew and encodes some again.
-KEPT_WORDS = 1 << 20
+#: Distinct words of a bucket whose ids a task keeps at most; beyond, it starts anew and encodes some again.
+KEPT_WORDS = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -107,16 +107,23 @@ def _buckets_of(words: pa.Array, buckets: int) -> np.ndarray:
 
 
 class WordBlock:
-    """The words of some texts: ``words`` by bucket, and ``codes``, the place there of the word at each position."""
+    """The words of some texts by bucket, and by position.
+
+    ``codes`` tells which word stands at each position, the commonest being 0, and
+    ``places`` where each of them is among the ``words``.
+    """
 
     def __init__(self, texts: pa.Array, pattern: regex.Pattern, buckets: int):
         found, self.counts = split_words(texts, pattern)
         found = found.dictionary_encode()
         bucket = _buckets_of(found.dictionary, buckets)
         order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        self.codes = place[np.asarray(found.indices)]
+        place, rank = np.empty((2, len(order)), np.uint32)
+        place[order] = np.arange(len(order))
+        indices = np.asarray(found.indices)
+        common = np.argsort(-np.bincount(indices, minlength=len(order)), kind="stable")
+        rank[common] = np.arange(len(order))
+        self.codes, self.places = rank[indices], place[common]
         words, ends = found.dictionary.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1))
         self.words = [packed(words.slice(a, b - a)) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         self.checks = np.array([crc32(x) for x in self.words], np.uint32)
@@ -138,6 +145,15 @@ def _by_block(docs: DataFrame, pattern: str, buckets: int, columns: dict[str, Da
     return docs.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """32-bit numbers by their first bytes, second bytes and so on, which compresses small ones well."""
+    return packed(pa.array(values.view(np.uint8).reshape(-1, 4).T.ravel()))
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpacked(data).to_numpy().reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -146,13 +162,13 @@ def encoded_buckets(words: DataFrame, table: bytes) -> DataFrame:
     """``block``, ``bucket``, ``ids`` and ``check`` of each block's words; those of a bucket meet in one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(table), {}
+        encoder, known, last = _encoder(table), {}, None
         for batch in batches:
             ids, checks = [], []
-            for data in batch.column("words").to_pylist():
+            for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
                 own = unpacked(data).to_pylist()
-                if len(known) > KEPT_WORDS:
-                    known.clear()
+                if bucket != last or len(known) > KEPT_WORDS:
+                    known, last = {}, bucket
                 for word in own:
                     if word not in known:
                         known[word] = encoder.encode_ordinary(word)
@@ -161,7 +177,7 @@ def encoded_buckets(words: DataFrame, table: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(ids, pa.binary()), pa.array(checks, pa.int64())],
                                              ["block", "bucket", "ids", "check"])
 
-    return words.repartition("bucket").mapInArrow(encode, "block bigint, bucket int, ids binary, check bigint")
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block bigint, bucket int, ids binary, check bigint")
 
 
 def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text",
@@ -175,9 +191,10 @@ def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str =
     back = (encoded_buckets(words.select("block", F.posexplode("words").alias("bucket", "words")), table)
             .groupBy("block").agg(F.collect_list(F.struct("bucket", "ids", "check")).alias("found")))
     places = _by_block(
-        docs, pattern, buckets, {"keys": ArrayType(kind.dataType), "counts": BinaryType(), "codes": BinaryType(), "checks": BinaryType()},
+        docs, pattern, buckets, {"keys": ArrayType(kind.dataType), "counts": BinaryType(), "codes": BinaryType(),
+                                 "places": BinaryType(), "checks": BinaryType()},
         lambda rows, block: [_one_list(rows.column(0)), *(pa.array([x], pa.binary()) for x in (
-            block.counts.tobytes(), packed(pa.array(block.codes)), block.checks.tobytes()))])
+            block.counts.tobytes(), packed_numbers(block.codes), packed_numbers(block.places), block.checks.tobytes()))])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +203,8 @@ def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str =
                 if [x["check"] for x in found] != np.frombuffer(batch.column("checks")[i].as_py(), np.uint32).tolist():
                     raise ValueError("the texts changed between two readings; write them to a table first")
                 of_word = pa.concat_arrays([unpacked(x["ids"]) for x in found])
-                ids = of_word.take(unpacked(batch.column("codes")[i].as_py()))
+                codes, places = (unpacked_numbers(batch.column(x)[i].as_py()) for x in ("codes", "places"))
+                ids = of_word.take(pa.array(places[codes]))
                 counts = np.frombuffer(batch.column("counts")[i].as_py(), np.int32)
                 ends = np.asarray(ids.offsets)[np.concatenate([[0], np.cumsum(counts)])]
                 lists = pa.ListArray.from_arrays(pa.array(ends - ends[0]), ids.flatten().cast(pa.int32()))
