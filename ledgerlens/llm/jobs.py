@@ -138,8 +138,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, encoded word by word, with digests of its ids and of the bytes decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = word_encoding.with_word_ids(table(spark, folder, "documents"), ranks)
-    return word_encoding.with_decoded_bytes(encoded, ranks).select(
+    return word_encoding.with_word_ids(table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

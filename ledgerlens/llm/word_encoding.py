@@ -68,6 +68,16 @@ def _token_bytes(table: bytes) -> pa.Array:
     return pa.array([known.get(i, b"") for i in range(max(known, default=-1) + 2)], pa.large_binary())
 
 
+def decoded(ids: pa.Array, table: bytes) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    tokens, lists = _token_bytes(table), pc.fill_null(ids, []).cast(pa.large_list(pa.int64()))
+    own = np.asarray(lists.flatten())
+    words = tokens.take(pa.array(np.where((own < 0) | (own >= len(tokens)), len(tokens) - 1, own)))
+    ends = np.frombuffer(words.buffers()[1], np.int64)[:len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    at = ends[np.asarray(lists.offsets) - lists.offsets[0].as_py()]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at.tobytes()), words.buffers()[2]]).cast(pa.binary())
+
+
 def _read(path: str) -> bytes:
     """The rank file; it travels with the tasks, so that only the driver needs the path."""
     with open(path, "rb") as f:
@@ -181,8 +191,11 @@ def encoded_buckets(words: DataFrame, table: bytes) -> DataFrame:
 
 
 def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text",
-                  pattern: str = SPLIT) -> DataFrame:
-    """``key`` and ``token_ids`` of every row; ``ranks`` is the path of a file of tokens and their ranks."""
+                  pattern: str = SPLIT, decode: bool = False) -> DataFrame:
+    """``key`` and ``token_ids`` of every row; ``ranks`` is the path of a file of tokens and their ranks.
+
+    ``decode`` adds the bytes that the ids stand for as ``decoded``, in the same pass.
+    """
     table, kind = _read(ranks), docs.schema[key]
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(key, text)
@@ -208,9 +221,11 @@ def with_word_ids(docs: DataFrame, ranks: str, key: str = "doc_id", text: str =
                 counts = np.frombuffer(batch.column("counts")[i].as_py(), np.int32)
                 ends = np.asarray(ids.offsets)[np.concatenate([[0], np.cumsum(counts)])]
                 lists = pa.ListArray.from_arrays(pa.array(ends - ends[0]), ids.flatten().cast(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column("keys").slice(i, 1).flatten(), lists], [key, "token_ids"])
+                columns = [batch.column("keys").slice(i, 1).flatten(), lists]
+                yield pa.RecordBatch.from_arrays(columns + [decoded(lists, table)] * decode, schema.names)
 
-    schema = StructType([kind, StructField("token_ids", ArrayType(IntegerType()))])
+    schema = StructType([kind, StructField("token_ids", ArrayType(IntegerType()))]
+                        + [StructField("decoded", BinaryType())] * decode)
     return places.join(back, "block", "left").mapInArrow(assemble, schema)
 
 
@@ -221,14 +236,6 @@ def with_decoded_bytes(encoded: DataFrame, ranks: str, ids: str = "token_ids", n
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = _token_bytes(table)
-            lists = pc.fill_null(batch.column(ids), []).cast(pa.large_list(pa.int32()))
-            own = np.asarray(lists.flatten()).astype(np.int64)
-            own = np.where((own < 0) | (own >= len(tokens)), len(tokens) - 1, own)
-            words = tokens.take(pa.array(own))
-            ends = np.frombuffer(words.buffers()[1], np.int64)[:len(words) + 1] if len(words) else np.zeros(1, np.int64)
-            at = ends[np.asarray(lists.offsets) - lists.offsets[0].as_py()]
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at.tobytes()), words.buffers()[2]])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts.cast(pa.binary())], [*kept, name])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), decoded(batch.column(ids), table)], [*kept, name])
 
     return encoded.mapInArrow(decode, StructType([encoded.schema[c] for c in kept] + [StructField(name, BinaryType())]))

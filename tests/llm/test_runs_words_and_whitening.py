@@ -78,7 +78,8 @@ def test_word_ids_are_those_of_whole_texts(spark, monkeypatch):
     path, whole = ranks()
     encoded = word_encoding.with_word_ids(docs, path)
     found = word_encoding.with_decoded_bytes(encoded.withColumn("decoded", F.lit("old")), path).collect()
-    assert len(found) == len(texts)
+    found += word_encoding.with_word_ids(docs, path, decode=True).collect()
+    assert len(found) == 2 * len(texts)
     for row in found:
         text = texts[row["doc_id"]] or ""
         assert row["token_ids"] == whole.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
