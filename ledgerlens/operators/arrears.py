@@ -21,7 +21,7 @@ from ledgerlens.sources.bank import Bank
 NOTHING = Decimal("0.00")
 
 
-def _scheduled(bank: Bank) -> DataFrame:
+def scheduled(bank: Bank) -> DataFrame:
     """Loans with a complete schedule, and their instalment ``emi``."""
     return (bank.loans.where((F.col("term_months") >= 1) & F.col("principal").isNotNull()
                              & F.col("interest_rate").isNotNull() & F.col("start_date").isNotNull())
@@ -29,7 +29,7 @@ def _scheduled(bank: Bank) -> DataFrame:
                     flat_rate_instalment().alias("emi")))
 
 
-def _received(repayments: DataFrame, as_of: dt.date, *by: Column) -> DataFrame:
+def received(repayments: DataFrame, as_of: dt.date, *by: Column) -> DataFrame:
     """Sum of repayments (``paid``) by loan; re-sent copies count once."""
     return (repayments.where((F.col("paid_on") <= date_lit(as_of)) & F.col("loan_id").isNotNull())
             .select("repayment_id", "loan_id", "paid_on", "amount").distinct()
@@ -53,8 +53,8 @@ def _standing(loans: DataFrame, day: Column) -> DataFrame:
 
 def loan_arrears_ageing(bank: Bank, repayments: DataFrame, as_of: dt.date) -> DataFrame:
     """Per active loan: what was due and paid by ``as_of``, days past due and ageing bucket."""
-    active = _scheduled(bank).where(F.col("status") == "active")
-    loans = (active.join(_received(repayments, as_of), "loan_id", "left")
+    active = scheduled(bank).where(F.col("status") == "active")
+    loans = (active.join(received(repayments, as_of), "loan_id", "left")
              .withColumn("paid", F.coalesce("paid", F.lit(NOTHING))))
     out = (_standing(loans, date_lit(as_of)).withColumnRenamed("paid", "amount_paid")
            .withColumn("arrears", F.greatest(F.col("amount_due") - F.col("amount_paid"), F.lit(NOTHING))))
@@ -67,13 +67,13 @@ def loan_roll_rates(bank: Bank, repayments: DataFrame, as_of: dt.date) -> DataFr
 
     Loans of any status count at every month-end of their term up to ``as_of``.
     """
-    loans = _scheduled(bank)
+    loans = scheduled(bank)
     last = F.least(F.add_months("start_date", F.col("term_months")), date_lit(as_of))
     begun = loans.where(F.col("start_date") <= date_lit(as_of))
     ends = (begun.select("loan_id", last.alias("last"), F.explode(F.sequence(
                 F.trunc("start_date", "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month"))
             .where(F.last_day("month") <= F.col("last")).select("loan_id", "month", F.lit(True).alias("counts"), F.lit(NOTHING).alias("paid")))
-    paid = _received(repayments, as_of, month_of("paid_on").alias("month"))
+    paid = received(repayments, as_of, month_of("paid_on").alias("month"))
     by_loan = Window.partitionBy("loan_id").orderBy("month")
     sums = (ends.unionByName(paid.withColumn("counts", F.lit(False)))
             .groupBy("loan_id", "month").agg(F.max("counts").alias("counts"), F.sum("paid").alias("paid"))
