@@ -120,8 +120,8 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None,
                   bank=None) -> dt.date:
     """The report date.
 
-    An explicit value wins, then the session setting ``spark.ledgerlens.asOf``.
-    Otherwise the date is the feeds' common close date: the earlier of the
+    An explicit value wins, then the session setting ``spark.ledgerlens.asOf``,
+    then the close date that stored ledgers carry.  Otherwise the date is the feeds' common close date: the earlier of the
     two transaction ledgers' latest posting dates, never after today.  A
     report run over a snapshot then covers exactly the days both feeds have
     delivered.  Finding it reads one column of each ledger.
@@ -133,6 +133,8 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None,
         return to_date(configured)
     if bank is None:
         return dt.date.today()
+    if bank.closed_on is not None:
+        return bank.closed_on
     today = dt.date.today()
     # Both latest posting dates come back in one job as a single row.
     highs = (bank.account_transactions.select(F.max("txn_timestamp").cast("date").alias("d"))

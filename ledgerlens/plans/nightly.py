@@ -1,10 +1,9 @@
 """Nightly runs: every report, or every dashboard dataset, for one date.
 
-A run first writes one consistent snapshot of the eight tables, with the two
-ledgers de-duplicated once, and runs every report against that snapshot.
-This gives all reports the same input even if feeds land during the run,
-and replaces the per-report de-duplication shuffle of the transaction
-ledgers by a single one.  Each result is written to
+A run first brings the stored ledgers up to date, of which only the months with
+new transactions are written, and copies the other tables.  Every report runs
+against these.  This gives all reports the same input even if feeds land during
+the run, and de-duplicates each transaction once in its life.  Each result is written to
 ``<out>/<name>/as_of=<date>`` with ``overwrite``, so re-running a date
 replaces its folders and leaves other dates alone.
 
@@ -23,30 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import resolve_as_of
 from ledgerlens.plans.catalog import REPORTS, Report
-from ledgerlens.plans.layout import write_ledger_layout
-from ledgerlens.schema import RESENT_FEEDS, SCHEMAS
+from ledgerlens.plans.ledger_store import deliver, stored_bank
 from ledgerlens.session import job_folder
-from ledgerlens.sources.bank import Bank, read_bank, table_path
+from ledgerlens.sources.bank import LEDGERS, Bank, read_bank, read_table, table_path
 
 DASHBOARDS = ["executive_kpis", "card_usage_cube", "loan_portfolio_risk", "branch_scorecard",
               "geo_rollup", "customer_360"]
 
 
-def snapshot_bank(spark: SparkSession, bank: Bank, folder: str) -> Bank:
+def snapshot_bank(spark: SparkSession, bank: Bank, root: str, day: dt.date) -> Bank:
     """Write a consistent copy of the tables and open it.
 
-    The ledgers are de-duplicated once and stored in month folders clustered
-    by account or card, so every windowed report of the run reads only the
-    months it needs.
+    The ledgers grow in ``<root>/_ledgers``, by month and clustered by account or
+    card, so every windowed report of the run reads only the months it needs.
     """
+    deliver(spark, f"{root}/_ledgers", {ledger: bank.table(ledger) for ledger in LEDGERS}, day)
+    folder, copies = f"{root}/_snapshot/as_of={day.isoformat()}", {}
     for table, df in bank.tables().items():
-        target = table_path(folder, table)
-        if table in RESENT_FEEDS:
-            write_ledger_layout(df.select(*SCHEMAS[table].fieldNames()), target, table,
-                                distinct=bank.ledgers_distinct)
-        else:
-            df.write.mode("overwrite").parquet(target)
-    return read_bank(spark, folder, ledgers_distinct=True, ledgers_by_month=True)
+        if table not in LEDGERS:
+            df.write.mode("overwrite").parquet(table_path(folder, table))
+            copies[table] = read_table(spark, folder, table)
+    return stored_bank(spark, f"{root}/_ledgers", bank.with_tables(**copies))
 
 
 def run_reports(spark: SparkSession, bank: Bank, as_of: dt.date, out_folder: str,
@@ -78,7 +74,7 @@ def nightly_report_run(spark: SparkSession, path: str, as_of: dt.date | str | No
     bank = read_bank(spark, path)
     day = resolve_as_of(spark, as_of, bank)
     root = out_folder or _root(spark, "nightly", path)
-    snap = snapshot_bank(spark, bank, f"{root}/_snapshot/as_of={day.isoformat()}")
+    snap = snapshot_bank(spark, bank, root, day)
     return run_reports(spark, snap, day, root, REPORTS, names=names)
 
 
@@ -88,6 +84,6 @@ def dashboard_refresh(spark: SparkSession, path: str, as_of: dt.date | str | Non
     bank = read_bank(spark, path)
     day = resolve_as_of(spark, as_of, bank)
     root = out_folder or _root(spark, "dashboards", path)
-    snap = snapshot_bank(spark, bank, f"{root}/_snapshot/as_of={day.isoformat()}")
+    snap = snapshot_bank(spark, bank, root, day)
     chosen = {name: REPORTS[name] for name in DASHBOARDS}
     return run_reports(spark, snap, day, root, chosen, label="dataset", names=names)

@@ -8,6 +8,7 @@ memory.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ class Bank:
     hold every id once (for example after the quarantine load or the
     streaming ingest).  Reports then skip the de-duplication shuffle that raw
     feeds with re-sent copies need (see ``operators.measures.account_ledger``).
+    ``closed_on`` is the date on which the ledgers' books were closed, if known.
     """
 
     branches: DataFrame
@@ -68,6 +70,7 @@ class Bank:
     cards: DataFrame
     card_transactions: DataFrame
     ledgers_distinct: bool = False
+    closed_on: dt.date | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -81,7 +84,7 @@ class Bank:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_ORDER}
 
-    def with_tables(self, **tables: DataFrame) -> "Bank":
+    def with_tables(self, **tables) -> "Bank":
         return replace(self, **tables)
 
     def register_views(self, prefix: str = "") -> None:
@@ -113,4 +116,4 @@ def table_scan(bank: Bank, table: str) -> DataFrame:
     return df
 
 
-BANK_FIELDS = [f.name for f in fields(Bank) if f.name != "ledgers_distinct"]
+BANK_FIELDS = [f.name for f in fields(Bank) if f.name in SCHEMAS]
