@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes handled by one vectorised step; it makes several 8-byte numbers for each.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
+
+
+#: Gives memory that was freed back to the system, where the C library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -22,12 +27,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def steps(ends: np.ndarray, size: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that together hold about ``size`` bytes, or one longer text."""
+    """Ranges of texts that together hold about ``size`` bytes, or one longer text.
+
+    Python workers live on from stage to stage, so what a batch needed is given back after it.
+    """
     first = 0
     while first < len(ends) - 1:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         yield first, last
         first = last
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def pieces(ends: np.ndarray, reach: int, size: int = STEP_BYTES) -> Iterator[tuple[int, int, int, int]]:
