@@ -11,7 +11,8 @@ from ledgerlens.llm.group_links import spanning_pairs
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.repeated_passages import without_repeats
 
-MEGABYTES = 20
+#: Several steps long, and small enough for a session with 1 GB.
+MEGABYTES = 4
 
 
 def components(n, pairs):
