@@ -1,15 +1,15 @@
-"""Default-risk scores for the active loan book.
-
-A logistic regression (Spark ML, fitted with distributed gradient steps) is
-trained on loans whose outcome is known: status exactly 'defaulted' (label 1)
-or 'closed' (label 0).  It then scores every loan whose status is exactly
-'active' with a probability of default.
-
-Features per loan: principal, rate, term, age of the loan, loan type; the
-account's balance, type and status; the customer's KYC status and age; and
-the account's recent behaviour from the de-duplicated ledger (postings, net
-flow and outflow over the last 90 days, days since the last posting).  All
-behaviour is reduced to one row per account before it meets the loans.
+"""Default risk: scores for the active loan book, and a training table by month-end.
+
+The scores come from a logistic regression (Spark ML, fitted with distributed
+gradient steps) trained on loans whose outcome is known: status exactly
+'defaulted' (label 1) or 'closed' (label 0).  It scores every loan whose status
+is exactly 'active' with a probability of default.
+
+Every loan is seen as it stood on the day before it began, whatever became of
+it: principal, rate, term, loan and account type, the customer's age, how long
+the account had been open, and its postings in the 90 days before.  Balances
+and statuses are left out, since they are known only as of today, after the
+outcome.
 """
 
 from __future__ import annotations
@@ -21,58 +21,46 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import date_lit, since, trailing_start
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.measures import account_ledger, outflow
+from ledgerlens.operators.activity import activity_up_to
+from ledgerlens.operators.arrears import BUCKETS, month_ends
 from ledgerlens.sources.bank import Bank
 
-CATEGORICAL = ["loan_type", "account_type", "account_status", "kyc_status"]
-NUMERIC = ["principal", "interest_rate", "term_months", "loan_age_months", "balance",
-           "customer_age_years", "n_txns_90d", "net_flow_90d", "outflow_90d",
-           "days_since_last_txn", "balance_missing", "never_transacted"]
+CATEGORICAL = ["loan_type", "account_type"]
+NUMERIC = ["principal", "interest_rate", "term_months", "customer_age_years", "account_age_months",
+           "n_txns", "inflow", "outflow", "before_ledger"]
 # Probability cut-offs of the three risk bands.
 BANDS = [(0.2, "low"), (0.5, "medium")]
 
 
-def loan_features(bank: Bank, as_of: dt.date) -> DataFrame:
-    """One row per loan with its outcome label (null unless closed or defaulted)."""
-    ref = date_lit(as_of)
-    recent = since("txn_timestamp", trailing_start(as_of, 90))
-    activity = (account_ledger(bank, "account_id", "txn_timestamp", "txn_type", "amount")
-                .where(F.col("account_id").isNotNull()).groupBy("account_id")
-                .agg(F.count_if(recent).alias("n_txns_90d"),
-                     F.sum(F.when(recent, F.col("amount"))).alias("net_flow_90d"),
-                     F.sum(F.when(recent, outflow())).alias("outflow_90d"),
-                     F.max("txn_timestamp").alias("last_ts")))
-    accounts = bank.accounts.select("account_id", "customer_id", "balance", "account_type",
-                                    F.col("status").alias("account_status"))
-    customers = bank.customers.select("customer_id", "kyc_status", "dob")
-    rows = (bank.loans.join(accounts, "account_id", "left").join(customers, "customer_id", "left")
-            .join(activity, "account_id", "left"))
-
-    def num(c: str):
-        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+def first_posting(bank: Bank) -> Column:
+    """The date of the earliest account posting, null without any."""
+    return F.lit(bank.account_transactions.agg(F.min("txn_timestamp").cast("date")).first()[0]).cast("date")
+
+
+def loan_features(bank: Bank) -> DataFrame:
+    """One row per loan as of the day before it began, with its outcome label (null unless closed or defaulted)."""
+    eve = F.date_sub("start_date", 1)
+    accounts = bank.accounts.select("account_id", "customer_id", "account_type", "opened_on")
+    loans = bank.loans.withColumn("day", eve)
+    rows = (loans.join(accounts, "account_id", "left").join(bank.customers.select("customer_id", "dob"), "customer_id", "left")
+            .join(activity_up_to(bank, loans, 90), ["account_id", "day"], "left"))
+
+    def num(c: str | Column) -> Column:
+        return F.coalesce((F.col(c) if isinstance(c, str) else c).cast("double"), F.lit(0.0))
 
     return rows.select(
         "loan_id", "account_id", "customer_id", "status", F.col("loan_type").alias("stored_type"),
         F.col("principal").alias("stored_principal"),
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
-        num("principal").alias("principal"), num("interest_rate").alias("interest_rate"),
-        num("term_months").alias("term_months"),
-        F.coalesce(F.months_between(ref, F.col("start_date")), F.lit(0.0)).alias("loan_age_months"),
-        num("balance").alias("balance"),
-        F.coalesce(F.months_between(ref, F.col("dob")) / 12, F.lit(0.0)).alias("customer_age_years"),
-        num("n_txns_90d").alias("n_txns_90d"), num("net_flow_90d").alias("net_flow_90d"),
-        num("outflow_90d").alias("outflow_90d"),
-        F.coalesce(F.datediff(ref, F.col("last_ts").cast("date")).cast("double"), F.lit(9999.0))
-        .alias("days_since_last_txn"),
-        F.col("balance").isNull().cast("double").alias("balance_missing"),
-        F.col("last_ts").isNull().cast("double").alias("never_transacted"),
-        F.when(F.col("status") == "defaulted", 1.0).when(F.col("status") == "closed", 0.0)
-        .alias("label"))
+        *[num(c).alias(c) for c in ("principal", "interest_rate", "term_months", "n_txns", "inflow", "outflow")],
+        num(F.months_between("day", "dob") / 12).alias("customer_age_years"),
+        num(F.greatest(F.months_between("day", "opened_on"), F.lit(0.0))).alias("account_age_months"),
+        num(F.date_sub("day", 89) < first_posting(bank)).alias("before_ledger"),
+        F.when(F.col("status") == "defaulted", 1.0).when(F.col("status") == "closed", 0.0).alias("label"))
 
 
 def _pipeline() -> Pipeline:
@@ -112,14 +100,12 @@ def train_default_model(features: DataFrame, holdout: float = 0.2,
     return model, auc
 
 
-def loan_default_risk_scores(bank: Bank, as_of: dt.date) -> DataFrame:
-    """Every active loan with its probability of default and risk band."""
-    # Fitting passes over the labelled loans several times; the cache is
-    # released once the model is fitted, and scoring reads the loans once.
-    features = loan_features(bank, as_of).cache()
-    labelled = features.where(F.col("label").isNotNull())
-    model = _pipeline().fit(_weighted(labelled))
-    features.unpersist()
+def loan_default_risk_scores(features: DataFrame) -> DataFrame:
+    """Every active loan of :func:`loan_features` with its probability of default and risk band.
+
+    Fitting passes over the loans several times, so they should come from a written table.
+    """
+    model = _pipeline().fit(_weighted(features.where(F.col("label").isNotNull())))
     active = features.where(F.col("status") == "active").withColumn("weight", F.lit(1.0))
     scored = model.transform(active).withColumn("risk_score", vector_to_array("probability")[1])
     band = F.when(F.col("risk_score") < BANDS[0][0], BANDS[0][1]).when(
@@ -129,3 +115,26 @@ def loan_default_risk_scores(bank: Bank, as_of: dt.date) -> DataFrame:
         F.col("stored_principal").alias("principal"), "risk_score", "risk_band")
     return conform(out, "loan_id bigint, account_id bigint, customer_id bigint, loan_type string, "
                         "principal decimal(14,2), risk_score double, risk_band string")
+
+
+def loan_default_training_set(bank: Bank, repayments: DataFrame, as_of: dt.date) -> DataFrame:
+    """What was known of each loan at each month-end, and whether it defaulted within the next twelve months.
+
+    A loan takes part at the month-ends of its term at which it is not in default yet, from the
+    first one with 90 days of postings before it through the last one whose twelve months have
+    passed by ``as_of``.  Only ``defaulted`` looks past the month-end.
+    """
+    year = Window.partitionBy("loan_id").orderBy("month").rowsBetween(1, 12)
+    cases = (month_ends(bank, repayments, as_of, later=12)
+             .withColumn("day", F.last_day("month"))
+             .withColumn("n_ahead", F.count(F.lit(1)).over(year))
+             .withColumn("defaulted", F.max(F.col("bucket") == BUCKETS[-1]).over(year))
+             .where(F.col("in_term") & (F.col("bucket") != BUCKETS[-1]) & (F.col("n_ahead") == 12)
+                    & (F.date_sub("day", 89) >= first_posting(bank))))
+    book = 12 * (F.year("day") - F.year("start_date")) + F.month("day") - F.month("start_date")
+    out = (cases.join(activity_up_to(bank, cases, 90), ["account_id", "day"], "left")
+           .select("loan_id", F.col("day").alias("month_end"), book.alias("months_on_book"), "days_past_due",
+                   F.coalesce("n_txns", F.lit(0)).alias("n_txns_90d"),
+                   F.coalesce("inflow", F.lit(0)).alias("inflow_90d"), "defaulted"))
+    return conform(out, "loan_id bigint, month_end date, months_on_book int, days_past_due int, n_txns_90d bigint, "
+                        "inflow_90d decimal(24,2), defaulted boolean")

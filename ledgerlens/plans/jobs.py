@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
 from ledgerlens.operators import (approx, arrears, balances, cards, customers, dashboards, holdings, identity,
-                                  insights, integrity, loans, periods, risk, transactions, trends)
+                                  insights, integrity, loans, offers, periods, refunds, transactions, trends)
 from ledgerlens.plans import layout, load
 from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import read_bank, read_repayments
@@ -576,12 +576,6 @@ def customer_duplicate_clusters(spark: SparkSession, path: str) -> DataFrame:
     return identity.customer_duplicate_clusters(read_bank(spark, path))
 
 
-def loan_default_risk_scores(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    """Probability of default of every active loan, from a model trained on settled loans."""
-    bank = read_bank(spark, path)
-    return risk.loan_default_risk_scores(bank, resolve_as_of(spark, as_of, bank))
-
-
 def customer_churn_signals(spark: SparkSession, path: str, as_of: AsOf = None,
                            days: int = 90) -> DataFrame:
     """Active accounts whose inflows fell by more than half against the period before."""
@@ -625,3 +619,19 @@ def loan_roll_rates(spark: SparkSession, path: str, as_of: AsOf = None) -> DataF
     """Loans moving between ageing buckets, month by month."""
     bank = read_bank(spark, path)
     return arrears.loan_roll_rates(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank))
+
+
+def loan_loss_forecast(spark: SparkSession, path: str, as_of: AsOf = None, lgd: float = 0.45) -> DataFrame:
+    """Expected loss of every active loan over the next twelve months."""
+    bank = read_bank(spark, path)
+    return arrears.loan_loss_forecast(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank), lgd)
+
+
+def uncovered_card_refunds(spark: SparkSession, path: str) -> DataFrame:
+    """Card refunds that exceed what the card had spent at the merchant and not yet got back."""
+    return refunds.uncovered_card_refunds(read_bank(spark, path))
+
+
+def next_best_product(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
+    """The products that each customer lacks and is most likely to want."""
+    return offers.next_best_product(read_bank(spark, path), n)

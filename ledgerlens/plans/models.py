@@ -1,4 +1,4 @@
-"""Jobs that write whole data models: master customers, the star schema and customer segments.
+"""Jobs that write whole data models: master customers, the star schema, customer segments and default risk.
 
 Each takes ``(spark, path)`` with the folder of the bank's tables, and ``out_folder``, by default
 a folder of its own under the shared one that a later run replaces.
@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.dates import resolve_as_of
-from ledgerlens.operators import masters, segments, settlement, star
+from ledgerlens.operators import masters, risk, segments, settlement, star
 from ledgerlens.session import ensure_checkpoint_dir, job_folder
 from ledgerlens.sources.bank import read_bank, read_repayments, table_path
 
@@ -63,3 +63,19 @@ def loan_instalment_settlement(spark: SparkSession, path: str, as_of: dt.date |
     """When each instalment of each loan was settled, and how many days late."""
     bank = read_bank(spark, path)
     return settlement.loan_instalment_settlement(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank))
+
+
+def loan_default_training_set(spark: SparkSession, path: str, as_of: dt.date | str | None = None,
+                              out_folder: str | None = None) -> DataFrame:
+    """Write each loan's standing at each month-end with whether it defaulted within the next year; the table."""
+    bank, out = read_bank(spark, path), out_folder or _out(spark, "default_training", path)
+    cases = risk.loan_default_training_set(bank, read_repayments(spark, path), resolve_as_of(spark, as_of, bank))
+    cases.write.mode("overwrite").parquet(f"{out}/cases")
+    return spark.read.schema(cases.schema).parquet(f"{out}/cases")
+
+
+def loan_default_risk_scores(spark: SparkSession, path: str, out_folder: str | None = None) -> DataFrame:
+    """Write every loan's features as of its start; the active loans' probability of default."""
+    bank, out = read_bank(spark, path), out_folder or _out(spark, "default_risk", path)
+    risk.loan_features(bank).write.mode("overwrite").parquet(f"{out}/features")
+    return risk.loan_default_risk_scores(spark.read.parquet(f"{out}/features"))

@@ -16,8 +16,7 @@ from ledgerlens.schema import SCHEMAS
 from ledgerlens.sources.bank import read_bank
 
 ALL = {**REPORTS, **ANALYTICS}
-# Fitting the model runs jobs while the plan is built.
-PLANNED = sorted(name for name in ALL if name != "loan_default_risk_scores")
+PLANNED = sorted(ALL)
 LEDGERS = ("account_transactions", "card_transactions")
 AS_OF = dt.date(2025, 12, 31)
 
