@@ -11,8 +11,12 @@ stable folders under the shared root, keyed by the source folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.shape import conform
 from ledgerlens.sources.bank import read_table
@@ -49,45 +53,76 @@ def card_txn_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
     return ledger.read_ledger(spark, ingest_feed(spark, path, "card_transactions"), "card_transactions")
 
 
-def _maintained(spark: SparkSession, path: str, name: str, table: str, build, keys: list[str],
-                schema: str) -> DataFrame:
+class Result(NamedTuple):
+    """A streaming aggregate that is kept current in a changelog."""
+
+    table: str
+    build: Callable[[DataFrame, SparkSession, str], DataFrame]
+    keys: list[str]
+    schema: str
+
+
+def _category_spend(stream: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    return aggregates.category_daily_card_spend(stream, read_table(spark, path, "merchants"))
+
+
+RESULTS = {
+    "account_running_totals": Result(
+        "account_transactions", lambda stream, *_: aggregates.account_running_totals(stream), ["account_id"],
+        "account_id bigint, n_txns bigint, net_amount decimal(24,2), last_txn_at timestamp_ntz"),
+    "channel_hourly_counts": Result(
+        "account_transactions", lambda stream, *_: aggregates.channel_hourly_counts(stream), ["window_start", "channel"],
+        "window_start timestamp_ntz, window_end timestamp_ntz, channel string, n_txns bigint, net_amount decimal(24,2)"),
+    "card_velocity_alerts": Result(
+        "card_transactions", lambda stream, *_: aggregates.card_velocity_alerts(stream), ["card_id", "window_start"],
+        "card_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_txns bigint, total_amount decimal(24,2)"),
+    "category_daily_card_spend": Result(
+        "card_transactions", _category_spend, ["day", "category"],
+        "day date, category string, n_purchases bigint, purchase_amount decimal(24,2), "
+        "n_refunds bigint, refund_amount decimal(24,2)"),
+}
+
+
+def _maintained(spark: SparkSession, path: str, name: str) -> DataFrame:
     aggregates.require_utc(spark)
-    source = ingest_feed(spark, path, table)
-    root = _root(spark, path)
-    out = f"{root}/{name}"
-    changelog.maintain(build(ledger.ledger_stream(spark, source, table)), out,
-                       f"{root}/_checkpoints/{name}")
-    return conform(changelog.current(spark, out, keys, schema), schema)
+    result, root = RESULTS[name], _root(spark, path)
+    stream = ledger.ledger_stream(spark, ingest_feed(spark, path, result.table), result.table)
+    changelog.maintain(result.build(stream, spark, path), f"{root}/{name}", f"{root}/_checkpoints/{name}")
+    return stored_result(spark, path, name)
+
+
+def stored_result(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of ``RESULTS`` as the last run left it; no stream is run."""
+    result = RESULTS[name]
+    return conform(changelog.current(spark, f"{_root(spark, path)}/{name}", result.keys, result.schema), result.schema)
 
 
 def streaming_account_running_totals(spark: SparkSession, path: str) -> DataFrame:
     """Per-account postings, net amount and latest posting time, kept current."""
-    schema = "account_id bigint, n_txns bigint, net_amount decimal(24,2), last_txn_at timestamp_ntz"
-    return _maintained(spark, path, "account_running_totals", "account_transactions",
-                       aggregates.account_running_totals, ["account_id"], schema)
+    return _maintained(spark, path, "account_running_totals")
 
 
 def streaming_channel_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """Postings and net amount per hour and channel, kept current."""
-    schema = ("window_start timestamp_ntz, window_end timestamp_ntz, channel string, n_txns bigint, "
-              "net_amount decimal(24,2)")
-    return _maintained(spark, path, "channel_hourly_counts", "account_transactions",
-                       aggregates.channel_hourly_counts, ["window_start", "channel"], schema)
+    return _maintained(spark, path, "channel_hourly_counts")
 
 
 def streaming_card_velocity_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Cards used three or more times within a 10-minute window sliding by 5 minutes."""
-    schema = ("card_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_txns bigint, "
-              "total_amount decimal(24,2)")
-    return _maintained(spark, path, "card_velocity_alerts", "card_transactions",
-                       aggregates.card_velocity_alerts, ["card_id", "window_start"], schema)
+    return _maintained(spark, path, "card_velocity_alerts")
 
 
 def streaming_category_daily_card_spend(spark: SparkSession, path: str) -> DataFrame:
     """Daily card purchases and refunds per merchant category, kept current."""
-    merchants = read_table(spark, path, "merchants")
-    schema = ("day date, category string, n_purchases bigint, purchase_amount decimal(24,2), "
-              "n_refunds bigint, refund_amount decimal(24,2)")
-    return _maintained(spark, path, "category_daily_card_spend", "card_transactions",
-                       lambda stream: aggregates.category_daily_card_spend(stream, merchants),
-                       ["day", "category"], schema)
+    return _maintained(spark, path, "category_daily_card_spend")
+
+
+def refresh_and_compact(spark: SparkSession, path: str) -> DataFrame:
+    """Bring all four results up to date and compact them; each one's rows and the transactions they count."""
+    for name, result in RESULTS.items():
+        _maintained(spark, path, name)
+        changelog.compact(spark, f"{_root(spark, path)}/{name}", result.keys, result.schema)
+    counted = {name: F.col("n_txns") for name in RESULTS} | {"category_daily_card_spend": F.expr("n_purchases + n_refunds")}
+    sizes = [stored_result(spark, path, name).agg(F.lit(f"streaming_{name}").alias("result"), F.count(F.lit(1)).alias("n_rows"),
+                                                  F.coalesce(F.sum(n), F.lit(0)).alias("n_txns")) for name, n in counted.items()]
+    return conform(reduce(DataFrame.unionByName, sizes), "result string, n_rows bigint, n_txns bigint")

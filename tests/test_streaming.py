@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import streams
 from ledgerlens.schema import SCHEMAS
+from ledgerlens.streaming import changelog
 
 from conftest import rows_of_spark
 
@@ -98,3 +99,34 @@ def test_card_streams_follow_several_deliveries(spark):
                           for start in (dt.datetime(2025, 3, 1, 8, 55), dt.datetime(2025, 3, 1, 9, 0))}
         spend = {r.category: tuple(r)[2:] for r in streams.streaming_category_daily_card_spend(spark, feed).collect()}
         assert spend["food"] == (2, Decimal("12.50"), 1, Decimal("1.00"))
+
+
+def test_compaction_keeps_results_and_streams_go_on(spark):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    # Made-up postings and card uses in three deliveries; the last re-sends a posting of the first.
+    _deliver(spark, feed, "merchants.parquet", "merchants", [(5, "Made-up Cafe", "food", "Pune", "MH")])
+    postings = [_row(1, 10, 0, "1.00"), _row(2, 11, 5, "2.00"), _row(3, 10, 70, "4.00"), _row(4, 12, 130, None)]
+    for k, part in enumerate((postings[:2], postings[2:3], [postings[3], postings[0]])):
+        _write(feed, f"account_transactions.parquet.{k}", part)
+        _deliver(spark, feed, f"card_transactions.parquet.{k}", "card_transactions", [_card_use(k, 1, k, "10.00")])
+        sizes = {r.result: (r.n_rows, r.n_txns) for r in streams.refresh_and_compact(spark, feed).collect()}
+    assert sizes == {"streaming_account_running_totals": (3, 4), "streaming_channel_hourly_counts": (3, 4),
+                     "streaming_card_velocity_alerts": (2, 6), "streaming_category_daily_card_spend": (1, 3)}
+
+    result = streams.RESULTS["account_running_totals"]
+    folder = f"{streams._root(spark, feed)}/account_running_totals"
+    rows = rows_of_spark(streams.stored_result(spark, feed, "account_running_totals"))
+    assert [r[:3] for r in rows] == [(10, 2, 5), (11, 1, 2), (12, 1, 0)]
+    # Nothing new, nothing written; readers open the base alone.
+    assert not changelog.compact(spark, folder, result.keys, result.schema)
+    opened = streams.stored_result(spark, feed, "account_running_totals").inputFiles()
+    assert opened and all("generation=3/base" in name for name in opened)
+    # A compaction that was stopped halfway left files but no mark of success.
+    spark.read.parquet(f"{folder}_compacted/generation=3/base").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}_compacted/generation=4/base")
+    assert rows_of_spark(streams.stored_result(spark, feed, "account_running_totals")) == rows
+    _write(feed, "account_transactions.parquet.9", [_row(9, 11, 140, "8.00")])
+    streams.refresh_and_compact(spark, feed)
+    rows[1] = (11, 2, 10, dt.datetime(2025, 3, 1, 11, 20))
+    assert rows_of_spark(streams.stored_result(spark, feed, "account_running_totals")) == rows
+    assert os.path.isdir(f"{folder}_compacted/generation=5/base")
