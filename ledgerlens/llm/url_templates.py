@@ -4,9 +4,11 @@ Every host has a tree of path templates.  A path segment stays literal if many
 of the addresses below its parent have it; the others are variable (ids, dates,
 titles) and become one wildcard branch.  The addresses that rules decide are
 the labels.  A branch whose share of allowed labels is statistically like its
-parent's is merged with it and takes over its purity; any other branch has a
-purity of its own, smoothed towards the parent's.  Templates below the least
-purity are rejected.
+parent's takes over the parent's purity.  The other branches are put in order
+of that share, and neighbours that are statistically alike are merged into one
+branch, such as ``(ads|promo)``, below which their addresses are looked at
+together; its purity is smoothed towards the parent's.  Templates below the
+least purity are rejected.
 
 All steps are DataFrame operations on distinct addresses with their counts.
 
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
@@ -28,7 +30,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 LITERAL_SHARE, LITERAL_COUNT = 0.02, 5
 #: Labels that the parent's purity counts for.
 SMOOTHING = 4.0
-#: Standard errors by which a branch must differ from its parent to be judged on its own.
+#: Standard errors by which a branch must differ from its parent, or from its neighbour, to be judged on its own.
 DISTINCT_Z = 2.0
 LEAST_PURITY = 0.5
 
@@ -55,6 +57,35 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _alike(difference: Column, share: Column, per_label: Column) -> Column:
+    """Whether two shares of allowed labels may differ by chance, given their common share."""
+    # At 0 or 1 a share has no spread of its own; one more label each way gives it some.
+    spread = (share * SMOOTHING + 1) / (SMOOTHING + 2)
+    return F.abs(difference) <= DISTINCT_Z * F.sqrt(spread * (1 - spread) * per_label)
+
+
+def _merged(branches: DataFrame) -> DataFrame:
+    """``name`` and purity (``now``) of each branch; those that are merged share both.
+
+    A parent has at most ``1 / LITERAL_SHARE`` literal branches and a wildcard, so windows stay small.
+    """
+    parent, rate, per_label = F.col("parent"), F.try_divide("good", "labels"), F.try_divide(F.lit(1.0), F.col("labels"))
+    siblings = Window.partitionBy("host", "template", "own").orderBy("rate", "branch")
+    group = Window.partitionBy("host", "template", "own", "group")
+    rated = branches.withColumn("rate", rate).withColumn("per_label", per_label).withColumn(
+        "own", F.coalesce(~_alike(F.col("rate") - parent, parent, F.col("per_label")), F.lit(False)))
+    common = (F.col("good") + F.lag("good").over(siblings)) / (F.col("labels") + F.lag("labels").over(siblings))
+    joins = _alike(F.col("rate") - F.lag("rate").over(siblings), common, F.col("per_label") + F.lag("per_label").over(siblings))
+    grouped = (rated.withColumn("joins", F.when(F.col("own"), F.coalesce(joins, F.lit(False))).otherwise(False))
+               .withColumn("group", F.sum((~F.col("joins")).cast("int")).over(siblings))
+               .withColumn("names", F.array_sort(F.collect_list("branch").over(group)))
+               .withColumn("labels", F.sum("labels").over(group)).withColumn("good", F.sum("good").over(group)))
+    purity = (F.col("good") + SMOOTHING * parent) / (F.col("labels") + SMOOTHING)
+    return grouped.select(
+        "host", "template", "branch", F.when(F.col("own"), purity).otherwise(parent).alias("now"),
+        F.when(F.size("names") > 1, F.concat(F.lit("("), F.array_join("names", "|"), F.lit(")"))).otherwise(F.col("branch")).alias("name"))
+
+
 def _next_level(urls: DataFrame, level: int) -> DataFrame:
     """``urls``, all with a segment at ``level``, with ``template`` and ``purity`` moved on by it."""
     urls = urls.withColumn("segment", F.element_at("segments", level))
@@ -65,19 +96,13 @@ def _next_level(urls: DataFrame, level: int) -> DataFrame:
     literal = (F.col("n") >= F.col("total") * LITERAL_SHARE) & (F.col("n") >= LITERAL_COUNT)
     named = counts.join(totals, ["host", "template"]).withColumn(
         "branch", F.when(literal, F.col("segment")).otherwise(F.lit("*")))
-    rate, parent = F.col("good") / F.col("labels"), F.col("parent")
-    # With a purity of 0 or 1 the parent has no spread of its own; one more label each way gives it some.
-    spread = (parent * SMOOTHING + 1) / (SMOOTHING + 2)
-    alike = F.abs(rate - parent) <= DISTINCT_Z * F.sqrt(spread * (1 - spread) / F.col("labels"))
-    own = (F.col("good") + SMOOTHING * parent) / (F.col("labels") + SMOOTHING)
-    branches = named.groupBy("host", "template", "branch").agg(
-        F.sum("labels").alias("labels"), F.sum("good").alias("good"), F.first("parent").alias("parent")).select(
-        "host", "template", "branch", F.when((F.col("labels") == 0) | alike, parent).otherwise(own).alias("now"))
+    branches = _merged(named.groupBy("host", "template", "branch").agg(
+        F.sum("labels").alias("labels"), F.sum("good").alias("good"), F.first("parent").alias("parent")))
     steps = (named.select("host", "template", "segment", "branch")
-             .join(branches, ["host", "template", "branch"]))
+             .join(branches, ["host", "template", "branch"]).select("host", "template", "segment", "name", "now"))
     return (urls.join(steps, ["host", "template", "segment"])
-            .withColumn("template", F.concat("template", F.lit("/"), "branch"))
-            .withColumn("purity", F.col("now")).drop("segment", "branch", "now").checkpoint())
+            .withColumn("template", F.concat("template", F.lit("/"), "name"))
+            .withColumn("purity", F.col("now")).drop("segment", "name", "now").checkpoint())
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:

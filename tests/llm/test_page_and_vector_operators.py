@@ -36,6 +36,20 @@ def test_templates_differ_at_any_depth(spark):
     assert (got[2], got[102]) == (("/a/b/c/d/e/ads/*", "block"), ("/a/b/c/d/e/books/*", "allow"))
 
 
+def test_similar_siblings_are_merged(spark):
+    kinds = ["ads", "books", "promo", "films", "plain"]
+    urls = [(100 * k + i, f"http://example.com/{kind}/{i}") for k, kind in enumerate(kinds) for i in range(40)]
+    pages = spark.createDataFrame(urls, "page_id bigint, url string")
+    verdicts = {"ads": "block", "promo": "block", "books": "allow", "films": "allow"}
+    # A rule for 1 also fits 10 to 19: eleven labels for each kind but the last.
+    judged = url_templates.judge_urls(pages, {f"example.com/{kind}/1": verdict for kind, verdict in verdicts.items()})
+    got = {r["page_id"]: (r["template"], r["verdict"]) for r in judged.collect()}
+    assert len(got) == len(urls)
+    assert got[2] == got[202] == ("/(ads|promo)/*", "block")
+    assert got[102] == got[302] == ("/(books|films)/*", "allow")
+    assert got[402][0] == "/plain/*"  # without labels: as its parent
+
+
 def test_archives_round_trip(spark):
     html = ["<p>one</p>", "", None, "<p>é\r\n\r\nWARC/1.1\r\n</p>", "<p>one</p>", "x" * 300_000]
     pages = spark.createDataFrame([(9 - i, None if i == 3 else f"http://a.example/{i} b", h) for i, h in enumerate(html)],
