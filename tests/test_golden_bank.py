@@ -48,6 +48,9 @@ TABLES = {
 
 # What each row must hold, in this order; names and other columns may stand between.
 ANSWERS = {
+    "branch_account_status": [(1, "active", 1), (1, "dormant", 1), (2, "active", 1), (2, "closed", 1), (3, None, 0)],
+    "product_penetration": [(1, 2, 2, 2), (2, 1, 1, 0), (3, 1, 0, 0), (4, 0, 0, 0)],
+    "payments_by_channel": [(1, "ATM", -200), (1, "branch", 25.5), (2, "branch", -10)],
     "branch_deposits": [(3, None), (1, 25000), (2, 10000)],
     "top_customers_by_balance": [(1, 25000), (2, 10000)],
     "non_active_account_holders": [(1, "dormant"), (2, "closed")],
