@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import sources
 from ledgerlens.functions.dates import resolve_as_of
 from ledgerlens.operators import (approx, arrears, balances, cards, customers, dashboards, holdings, identity,
-                                  insights, integrity, loans, offers, periods, refunds, transactions, trends)
+                                  insights, integrity, interest, loans, offers, periods, refunds, transactions, trends)
 from ledgerlens.plans import layout, load
 from ledgerlens.session import job_folder
 from ledgerlens.sources.bank import read_bank, read_repayments
@@ -635,3 +635,9 @@ def uncovered_card_refunds(spark: SparkSession, path: str) -> DataFrame:
 def next_best_product(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
     """The products that each customer lacks and is most likely to want."""
     return offers.next_best_product(read_bank(spark, path), n)
+
+
+def savings_interest_audit(spark: SparkSession, path: str, as_of: AsOf = None, rate: str = "3.50") -> DataFrame:
+    """Interest due against interest credited, per savings account and quarter."""
+    bank = read_bank(spark, path)
+    return interest.savings_interest_audit(bank, resolve_as_of(spark, as_of, bank), rate)
