@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import random
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import embedding_links, inner_products, url_templates, web_archives
@@ -110,3 +112,17 @@ def test_best_partners_match_all_scores(spark):
     got = inner_products.top_partners(vectors, F.col("vec_id") % 20 == 0, 5)
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert inner_products.top_partners(vectors.where("false"), F.lit(True), 5).count() == 0
+
+
+def test_links_between_many_packs_do_not_copy_them(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "PACK_ROWS", 50)
+    matrix = np.random.default_rng(5).normal(size=(2000, 64)).astype(np.float32)
+    matrix[1::40] = matrix[::40] * 2
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<float>")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {p: p.stat().st_size for folder in folders for p in Path(folder.getPath()).rglob("shuffle_*")}
+    before = files()
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_links.linked_vectors(vectors, 0.9).collect()}
+    written = sum(size for path, size in files().items() if path not in before)
+    assert got == {i: (int(i % 40 < 2), i - (i % 40 == 1)) for i in range(2000)}
+    assert written < 6 * matrix.nbytes
