@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_lit, month_start, since, ts_lit
+from ledgerlens.functions.shares import in_shares
+from ledgerlens.schema import RESENT_FEEDS
 from ledgerlens.sources.bank import Bank
 
 OUTFLOW_TYPES = ["withdrawal", "transfer_out", "fee"]
@@ -72,6 +74,13 @@ def card_ledger(bank: Bank, *columns: str, where: Column | None = None,
     return df if bank.ledgers_distinct else df.distinct()
 
 
+def ledgers_in_shares(bank: Bank, *ledgers: str) -> Bank:
+    """``bank`` with ``ledgers`` dealt by id, so that each task removes the copies among a bounded number of rows."""
+    if bank.ledgers_distinct:
+        return bank
+    return bank.with_tables(**{x: in_shares(bank.table(x), bank.table(x), RESENT_FEEDS[x]) for x in ledgers})
+
+
 def customer_accounts(bank: Bank, *columns: str) -> DataFrame:
     """Accounts whose customer_id matches a customer, with the customer's columns."""
     acc = bank.accounts.select("account_id", "customer_id")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_lit, month_of, since, trailing_start
 from ledgerlens.functions.shape import conform
+from ledgerlens.functions.shares import in_shares
 from ledgerlens.operators.loans import flat_rate_instalment
-from ledgerlens.operators.measures import account_ledger, card_ledger, inflow, outflow
+from ledgerlens.operators.measures import account_ledger, card_ledger, inflow, ledgers_in_shares, outflow
 from ledgerlens.sources.bank import Bank
 
 # English day names, Sunday first, in the numbering of Spark's dayofweek (1 = Sunday).
@@ -90,13 +91,14 @@ def average_monthly_balance(bank: Bank, as_of: dt.date) -> DataFrame:
     """
     account = Window.partitionBy("account_id").orderBy("day")
     after = dt.timedelta(days=1) + as_of
-    daily = (account_ledger(bank, "account_id", "txn_timestamp", "amount", end=after)
+    daily = (account_ledger(ledgers_in_shares(bank, "account_transactions"), "account_id", "txn_timestamp", "amount", end=after)
              .where(F.col("account_id").isNotNull())
              .groupBy("account_id", F.col("txn_timestamp").cast("date").alias("day"))
              .agg(F.coalesce(F.sum("amount"), F.lit(Decimal("0.00"))).alias("net")))
     opening = (daily.groupBy("account_id").agg(F.trunc(F.min("day"), "month").alias("day"))
                .withColumn("net", F.lit(Decimal("0.00"))))
-    stretches = (daily.unionByName(opening).groupBy("account_id", "day").agg(F.sum("net").alias("net"))
+    stretches = (in_shares(daily.unionByName(opening), bank.account_transactions, "account_id")
+                 .groupBy("account_id", "day").agg(F.sum("net").alias("net"))
                  .withColumn("net", F.sum("net").over(account).cast("decimal(24,2)"))
                  .withColumn("until", F.coalesce(F.lead("day").over(account), date_lit(after)))
                  .withColumn("month", F.explode(F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"),
