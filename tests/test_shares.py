@@ -30,3 +30,9 @@ def task_counts(df):
 
 def test_monthly_balances(bank):
     assert task_counts(average_monthly_balance(bank, dt.date(2025, 12, 31))) == {100}
+
+
+def test_integrity_of_resent_feeds(bank):
+    feed = bank.account_transactions
+    parents = {"account_id": bank.accounts.selectExpr("account_id as key", "true as accepted")}
+    assert task_counts(row_violations(feed, "account_transactions", parents, exact_copies_allowed=True)) == {100}
