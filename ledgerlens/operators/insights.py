@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_of
 from ledgerlens.functions.money import percent, rounded_ratio
 from ledgerlens.functions.shape import conform
-from ledgerlens.operators.measures import INFLOW_TYPES, account_ledger, card_ledger
+from ledgerlens.functions.shares import in_shares
+from ledgerlens.operators.measures import INFLOW_TYPES, account_ledger, card_ledger, ledgers_in_shares
 from ledgerlens.sources.bank import Bank
 
 
@@ -127,7 +128,7 @@ def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
                .join(bank.customers.select("customer_id", F.col("state").alias("home_state")),
                      "customer_id"))
     us = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("txn_timestamp"))
-    located = (card_ledger(bank, "card_id", "merchant_id", "txn_timestamp")
+    located = (card_ledger(ledgers_in_shares(bank, "card_transactions"), "card_id", "merchant_id", "txn_timestamp")
                .join(merchants, "merchant_id").join(holders, "card_id")
                .where(F.col("merchant_state").isNotNull() & F.col("home_state").isNotNull())
                .withColumn("us", us)
@@ -147,6 +148,7 @@ def card_geo_mismatch(bank: Bank, minutes: int = 30) -> DataFrame:
                       for c in ("card_txn_id", "customer_id", "txn_timestamp", "merchant_id",
                                 "merchant_state", "home_state")],
                     (own & ~F.col("home")).alias("away")))
+    rows = in_shares(rows, bank.card_transactions, "card_id", "bucket")
     ordered = Window.partitionBy("card_id", "bucket").orderBy("us")
     before = F.max("home_us").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
     # Running back in time, as a frame that ends in the unbounded future is recomputed for every row.

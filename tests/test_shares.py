@@ -36,3 +36,7 @@ def test_integrity_of_resent_feeds(bank):
     feed = bank.account_transactions
     parents = {"account_id": bank.accounts.selectExpr("account_id as key", "true as accepted")}
     assert task_counts(row_violations(feed, "account_transactions", parents, exact_copies_allowed=True)) == {100}
+
+
+def test_cards_in_two_states(bank):
+    assert task_counts(card_geo_mismatch(bank)) == {100}
