@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.measures import account_ledger
+from ledgerlens.functions.shares import in_shares
+from ledgerlens.operators.measures import account_ledger, ledgers_in_shares
 from ledgerlens.sources.bank import Bank
 
 FIGURES = ["n_txns", "inflow", "outflow"]
@@ -25,12 +26,12 @@ def activity_up_to(bank: Bank, asked: DataFrame, days: int) -> DataFrame:
     account or a day none.
     """
     nothing = F.lit(0).cast("decimal(14,2)")
-    daily = (account_ledger(bank, "account_id", "txn_timestamp", "amount").where("account_id IS NOT NULL")
+    daily = (account_ledger(ledgers_in_shares(bank, "account_transactions"), "account_id", "txn_timestamp", "amount").where("account_id IS NOT NULL")
              .groupBy("account_id", F.col("txn_timestamp").cast("date").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_txns"), F.sum(F.greatest("amount", nothing)).alias("inflow"),
                   F.sum(F.greatest(-F.col("amount"), nothing)).alias("outflow")))
     questions = asked.select("account_id", "day").dropna().distinct().withColumn("asked", F.lit(True))
     window = (Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0))
-    return (daily.unionByName(questions, allowMissingColumns=True)
+    return (in_shares(daily.unionByName(questions, allowMissingColumns=True), bank.account_transactions, "account_id")
             .select("account_id", "day", "asked", *[F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in FIGURES])
             .where("asked").drop("asked"))

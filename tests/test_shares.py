@@ -40,3 +40,8 @@ def test_integrity_of_resent_feeds(bank):
 
 def test_cards_in_two_states(bank):
     assert task_counts(card_geo_mismatch(bank)) == {100}
+
+
+def test_activity_before_a_day(bank):
+    asked = bank.loans.selectExpr("account_id", "start_date as day")
+    assert task_counts(activity_up_to(bank, asked, 90)) == {100}
