@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,8 @@ from ledgerlens.sources.bank import LEDGERS, Bank, read_bank, read_table, table_
 
 DASHBOARDS = ["executive_kpis", "card_usage_cube", "loan_portfolio_risk", "branch_scorecard",
               "geo_rollup", "customer_360"]
+#: Larger tables are joined by shuffle: a broadcast passes through the driver, once for every report.
+BROADCAST_BYTES = 1 << 20
 
 
 def snapshot_bank(spark: SparkSession, bank: Bank, root: str, day: dt.date) -> Bank:
@@ -45,6 +49,19 @@ def snapshot_bank(spark: SparkSession, bank: Bank, root: str, day: dt.date) -> B
     return stored_bank(spark, f"{root}/_ledgers", bank.with_tables(**copies))
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Broadcast tables of up to ``BROADCAST_BYTES`` only, or fewer if the session says so."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    own = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(name, str(min(own, BROADCAST_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_reports(spark: SparkSession, bank: Bank, as_of: dt.date, out_folder: str,
                 reports: dict[str, Report], label: str = "report", threads: int = 4,
                 names: dict[str, str] | None = None) -> DataFrame:
@@ -59,7 +76,7 @@ def run_reports(spark: SparkSession, bank: Bank, as_of: dt.date, out_folder: str
         report.run(bank, as_of).write.mode("overwrite").parquet(target)
         return name, as_of, spark.read.parquet(target).count()
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
+    with small_broadcasts(spark), ThreadPoolExecutor(max_workers=threads) as pool:
         rows = list(pool.map(one, reports.values()))
     return spark.createDataFrame(rows, f"{label} string, as_of date, n_rows bigint")
 

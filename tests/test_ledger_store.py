@@ -83,3 +83,19 @@ def test_dashboards_are_refreshed_by_date(spark, sf001):
         assert sorted(r["dataset"] for r in found.collect()) == sorted(nightly.DASHBOARDS)
     both = spark.read.option("basePath", f"{out}/executive_kpis").parquet(f"{out}/executive_kpis")
     assert both.select(F.col("as_of").cast("string")).distinct().count() == 2
+
+
+def test_reports_join_large_tables_by_shuffle(spark, sf001, tmp_path):
+    plans = []
+
+    def joined(bank, as_of):
+        both = spark.range(300_000).join(spark.range(300_000), "id")
+        plans.append(both._jdf.queryExecution().executedPlan().toString())
+        return both
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    report = nightly.Report("joined", joined)
+    found = nightly.run_reports(spark, None, dt.date(2025, 12, 31), str(tmp_path), {"joined": report})
+    assert [r["n_rows"] for r in found.collect()] == [300_000]
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
