@@ -2,6 +2,7 @@
 
 import re
 
+from ledgerlens.functions import graph
 from ledgerlens.operators.identity import customer_duplicate_clusters
 from ledgerlens.sources.bank import Bank, read_bank
 
@@ -80,3 +81,11 @@ def test_long_chain_is_one_cluster(spark, sf001):
     bank = Bank(**{**base.tables(), "customers": customers})
     got = {tuple(r) for r in customer_duplicate_clusters(bank).collect()}
     assert got == {(i, 0, 400) for i in range(400)}
+
+
+def test_records_linked_with_one_of_them_take_one_pass(spark, monkeypatch):
+    passes, roots = [], graph._roots
+    monkeypatch.setattr(graph, "_roots", lambda links: passes.append(1) or roots(links))
+    links = spark.createDataFrame([(50, i) for i in range(100)], "src bigint, dst bigint")
+    assert {tuple(r) for r in graph.connected_components(links).collect()} == {(i, 0) for i in range(100)}
+    assert len(passes) == 1
