@@ -25,7 +25,7 @@ from ledgerlens.streaming import aggregates, changelog, ledger
 
 
 def _root(spark: SparkSession, path: str) -> str:
-    return job_folder(spark, "streams", hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12])
+    return job_folder(spark, "feed_streams", hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12])
 
 
 def feed_files(path: str, table: str) -> str:
@@ -54,12 +54,16 @@ def card_txn_stream_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Result(NamedTuple):
-    """A streaming aggregate that is kept current in a changelog."""
+    """A result over a ledger's stream that is kept current in a changelog.
+
+    ``changed`` is for results without state: it takes a batch of the stream and the whole ledger.
+    """
 
     table: str
     build: Callable[[DataFrame, SparkSession, str], DataFrame]
     keys: list[str]
     schema: str
+    changed: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def _category_spend(stream: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -74,8 +78,9 @@ RESULTS = {
         "account_transactions", lambda stream, *_: aggregates.channel_hourly_counts(stream), ["window_start", "channel"],
         "window_start timestamp_ntz, window_end timestamp_ntz, channel string, n_txns bigint, net_amount decimal(24,2)"),
     "card_velocity_alerts": Result(
-        "card_transactions", lambda stream, *_: aggregates.card_velocity_alerts(stream), ["card_id", "window_start"],
-        "card_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_txns bigint, total_amount decimal(24,2)"),
+        "card_transactions", lambda stream, *_: stream.select("txn_timestamp"), ["card_id", "window_start"],
+        "card_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_txns bigint, total_amount decimal(24,2)",
+        aggregates.changed_card_alerts),
     "category_daily_card_spend": Result(
         "card_transactions", _category_spend, ["day", "category"],
         "day date, category string, n_purchases bigint, purchase_amount decimal(24,2), "
@@ -86,8 +91,11 @@ RESULTS = {
 def _maintained(spark: SparkSession, path: str, name: str) -> DataFrame:
     aggregates.require_utc(spark)
     result, root = RESULTS[name], _root(spark, path)
-    stream = ledger.ledger_stream(spark, ingest_feed(spark, path, result.table), result.table)
-    changelog.maintain(result.build(stream, spark, path), f"{root}/{name}", f"{root}/_checkpoints/{name}")
+    folder = ingest_feed(spark, path, result.table)
+    stream = ledger.ledger_stream(spark, folder, result.table)
+    changed = result.changed and (
+        lambda batch: result.changed(batch, ledger.read_ledger(batch.sparkSession, folder, result.table)))
+    changelog.maintain(result.build(stream, spark, path), f"{root}/{name}", f"{root}/_checkpoints/{name}", changed=changed)
     return stored_result(spark, path, name)
 
 

@@ -5,6 +5,10 @@ mode.  Windowed aggregates carry a watermark: once event time has moved on
 by the allowed lateness, a window's state is dropped and rows for it are
 ignored, so state stays bounded however long the stream runs.
 
+Card alerts keep no state: nearly every use of a card opens windows of its own,
+so state would hold more rows than the ledger.  The windows that new uses fall
+into are counted again from the ledger instead (:func:`changed_card_alerts`).
+
 Feed timestamps are wall-clock times without a zone, while watermarks need
 instants.  The streaming jobs therefore run with the session time zone set to
 UTC (:func:`require_utc`), where a wall-clock time and its instant coincide;
@@ -54,21 +58,34 @@ def channel_hourly_counts(ledger: DataFrame, lateness: str = LATENESS) -> DataFr
 
 
 def card_velocity_alerts(card_ledger: DataFrame, width: str = "10 minutes",
-                         slide: str = "5 minutes", threshold: int = 3,
-                         lateness: str = LATENESS) -> DataFrame:
+                         slide: str = "5 minutes", threshold: int = 3) -> DataFrame:
     """Cards used at least ``threshold`` times within a sliding window.
 
-    Windows start at every multiple of ``slide`` since the epoch.  A window's
-    row is emitted whenever its count reaches or passes the threshold.
+    Windows start at every multiple of ``slide`` since the epoch.
     """
-    counts = (_event(card_ledger.where(F.col("card_id").isNotNull()), lateness)
-              .groupBy("card_id", F.window("event_time", width, slide))
+    counts = (card_ledger.where(F.col("card_id").isNotNull())
+              .groupBy("card_id", F.window(F.col("txn_timestamp").cast("timestamp"), width, slide))
               .agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("total_amount")))
     return (counts.where(F.col("n_txns") >= threshold)
             .select("card_id", _bound("window.start").alias("window_start"),
                     _bound("window.end").alias("window_end"), "n_txns", "total_amount"))
 
 
+def changed_card_alerts(new: DataFrame, card_ledger: DataFrame, width: str = "10 minutes",
+                        slide: str = "5 minutes", threshold: int = 3) -> DataFrame:
+    """The alerts of all windows between the first and the last of the ``new`` uses.
+
+    ``card_ledger`` holds the new uses too.  It is read only as far as these windows reach,
+    so a delivery costs what its own span of time holds, however long the ledger is.
+    """
+    span = new.agg(F.min("txn_timestamp").cast("string"), F.max("txn_timestamp").cast("string")).first()
+    first, last = [F.lit(bound).cast("timestamp_ntz") for bound in span]
+    reach = F.expr(f"INTERVAL {width}")
+    near = card_ledger.where(F.col("txn_timestamp").between(first - reach, last + reach))
+    return (card_velocity_alerts(near, width, slide, threshold)
+            .where((F.col("window_end") > first) & (F.col("window_start") <= last)))
+
+
 def category_daily_card_spend(card_ledger: DataFrame, merchants: DataFrame,
                               lateness: str = LATENESS) -> DataFrame:
     """Daily purchase and refund totals per merchant category.

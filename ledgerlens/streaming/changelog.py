@@ -22,6 +22,8 @@ Compact between batches, not while a stream is writing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +49,17 @@ def _parts(spark: SparkSession, path: str) -> tuple[str | None, str]:
     return f"{folder}/base", f"{folder}/changes"
 
 
-def maintain(stream: DataFrame, path: str, checkpoint: str, once: bool = True):
-    """Run ``stream`` (an aggregate) in update mode into the changelog at ``path``."""
+def maintain(stream: DataFrame, path: str, checkpoint: str, once: bool = True,
+             changed: Callable[[DataFrame], DataFrame] | None = None):
+    """Run ``stream`` in update mode into the changelog at ``path``.
+
+    The stream is an aggregate, or ``changed`` gives the new values of the keys that a batch of it changes.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes = _parts(batch.sparkSession, path)[1]
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        rows = changed(batch) if changed else batch
+        rows.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

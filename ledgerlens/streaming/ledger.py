@@ -19,8 +19,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on disk), not in executor memory."""
+    """Keep streaming state in RocksDB (on disk), not in executor memory.
+
+    Counting the stored rows costs a second lookup for every row written, so it is off.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def feed_stream(spark: SparkSession, source: str, table: str,

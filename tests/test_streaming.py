@@ -101,6 +101,22 @@ def test_card_streams_follow_several_deliveries(spark):
         assert spend["food"] == (2, Decimal("12.50"), 1, Decimal("1.00"))
 
 
+def test_card_alerts_keep_no_state_and_count_late_uses(spark):
+    feed = tempfile.mkdtemp(prefix="feed-")
+    # Made-up card uses: the third within ten minutes arrives after one that is a month later.
+    month = 30 * 24 * 60
+    for k, part in enumerate(([_card_use(1, 1, 0, "10.00"), _card_use(2, 1, 2, "2.50")],
+                              [_card_use(3, 1, month, "4.00")], [_card_use(4, 1, 4, "1.00"), _card_use(5, None, 4, "1.00")])):
+        _deliver(spark, feed, f"card_transactions.parquet.{k}", "card_transactions", part)
+        alerts = {tuple(r) for r in streams.streaming_card_velocity_alerts(spark, feed).collect()}
+        assert k == 2 or not alerts
+    assert alerts == {(1, start, start + dt.timedelta(minutes=10), 3, Decimal("13.50"))
+                      for start in (dt.datetime(2025, 3, 1, 8, 55), dt.datetime(2025, 3, 1, 9, 0))}
+    checkpoints = f"{streams._root(spark, feed)}/_checkpoints"
+    assert os.path.isdir(f"{checkpoints}/card_transactions_ingest/state")
+    assert not os.path.isdir(f"{checkpoints}/card_velocity_alerts/state")
+
+
 def test_compaction_keeps_results_and_streams_go_on(spark):
     feed = tempfile.mkdtemp(prefix="feed-")
     # Made-up postings and card uses in three deliveries; the last re-sends a posting of the first.
